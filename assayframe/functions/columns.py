@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Largest dimension table (rows) that a join will broadcast explicitly.
 BROADCAST_ROW_LIMIT = 100_000
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def strict_int(text: Column, what: str) -> Column:
@@ -16,7 +16,7 @@ def strict_int(text: Column, what: str) -> Column:
 
     No trimming: ``" 1"`` or ``"1.0"`` is not an integer.  Null stays null.
     """
-    value = F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
+    value = F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
     return F.when(text.isNull(), F.lit(None).cast("int")).otherwise(
         F.coalesce(value, F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), text)))
     )

@@ -100,7 +100,8 @@ def extract_compounds(records: DataFrame, manifest: DataFrame) -> DataFrame:
     return compound_records(records, manifest).select(*COMPOUND_COLUMNS)
 
 
-def _is_label(name) -> F.Column:
+def is_label_name(name) -> F.Column:
+    """True when a property name starts with one of the label prefixes (case-sensitive)."""
     cond = None
     for p in LABEL_PREFIXES:
         c = name.startswith(p)
@@ -113,7 +114,7 @@ def extract_record_labels(records: DataFrame, manifest: DataFrame) -> DataFrame:
     valid = with_manifest(R.valid_records(records), manifest)
     labels = valid.select(
         "mol_id",
-        F.explode(F.map_filter(F.col("properties"), lambda k, v: _is_label(k))).alias("assay_id", "value"),
+        F.explode(F.map_filter(F.col("properties"), lambda k, v: is_label_name(k))).alias("assay_id", "value"),
     )
     return labels.select(
         "mol_id", "assay_id", C.strict_int(F.col("value"), "label value").alias("activity")

@@ -46,19 +46,26 @@ def validate_records(records: DataFrame) -> DataFrame:
     ).select("record_key", "source", F.col("reason").isNull().alias("is_valid"), "reason")
 
 
-def record_properties(records: DataFrame) -> DataFrame:
-    """One row per property occurrence: 0-based position, name and value."""
+def property_rows(records: DataFrame) -> DataFrame:
+    """One row per property occurrence: key, source, 0-based position, name and value."""
     return with_lines(records).select(
         "record_key",
+        "source",
         F.posexplode(ctab.property_entries(F.col("lines"))).alias("position", "entry"),
     ).select(
         "record_key",
+        "source",
         F.col("position").cast("int").alias("position"),
         F.col("entry.name").alias("name"),
         F.col("entry.value").alias("value"),
     )
 
 
+def record_properties(records: DataFrame) -> DataFrame:
+    """One row per property occurrence: 0-based position, name and value."""
+    return property_rows(records).drop("source")
+
+
 def annotate_records(records: DataFrame) -> DataFrame:
     """Every column needed downstream, computed once per record.
 

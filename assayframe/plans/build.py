@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from assayframe.operators import compounds as CP
 from assayframe.operators import consolidate as CS
 from assayframe.operators import features as FT
+from assayframe.operators import label_reports as LR
+from assayframe.operators import molecules as MO
+from assayframe.operators import quality as QA
 from assayframe.operators import records as R
 from assayframe.plans import jobs as J
 from assayframe.sources import archives as AR
@@ -30,11 +33,24 @@ def inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFr
     )
 
 
+def staged_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Compounds rows with source and heavy-atom count, and assays rows with origin.
+
+    Both are computed once and checkpointed, so the reports built on them
+    run the structure-key UDF and the record parse a single time.
+    """
+    records, label_rows, manifest = inputs(spark, root)
+    compound_rows = CP.compound_records(records, manifest).select(
+        "record_key", "source", *CP.COMPOUND_COLUMNS, F.col("molecule.n_heavy").alias("n_heavy")
+    )
+    assays = CP.assembled_assays(records, label_rows, manifest, with_origin=True)
+    return TB.materialize(compound_rows), TB.materialize(assays)
+
+
 def compounds_and_assays(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The compounds and assays tables, each computed once (checkpointed)."""
-    records, label_rows, manifest = inputs(spark, root)
-    tables = J.build_ingest_tables(records, label_rows, manifest)
-    return tables["compounds"], tables["assays"]
+    compound_rows, assays = staged_tables(spark, root)
+    return compound_rows.select(*CP.COMPOUND_COLUMNS), assays.select(*CP.ASSAY_COLUMNS)
 
 
 def consolidated(spark: SparkSession, root: str) -> DataFrame:
@@ -195,3 +211,156 @@ def export_fold_tables(spark: SparkSession, root: str) -> DataFrame:
     featured = FT.compute_features(consolidated(spark, root), "element")
     J.export_fold_tables(featured, out)
     return spark.read.parquet(out).select("fold_value", "structure_key", "mol_file", "labels", "features")
+
+
+# -- reports -------------------------------------------------------------------
+
+
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    return TB.read_table(spark, root, "sdf_records")
+
+
+def invalid_record_summary(spark: SparkSession, root: str) -> DataFrame:
+    return QA.invalid_record_summary(_records(spark, root))
+
+
+def daily_intake(spark: SparkSession, root: str) -> DataFrame:
+    return QA.daily_intake(_records(spark, root))
+
+
+def property_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return QA.property_catalog(_records(spark, root))
+
+
+def approx_property_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    return QA.approx_property_cardinality(_records(spark, root))
+
+
+def redelivered_records(spark: SparkSession, root: str) -> DataFrame:
+    return QA.redelivered_records(_records(spark, root))
+
+
+def repeated_rows(spark: SparkSession, root: str) -> DataFrame:
+    return QA.repeated_rows(_records(spark, root))
+
+
+def title_usage(spark: SparkSession, root: str) -> DataFrame:
+    records, _, manifest = inputs(spark, root)
+    return QA.title_usage(records, manifest)
+
+
+def repeated_ids_per_source(spark: SparkSession, root: str) -> DataFrame:
+    records, _, manifest = inputs(spark, root)
+    return QA.repeated_ids_per_source(records, manifest)
+
+
+def sheet_line_quality(spark: SparkSession, root: str) -> DataFrame:
+    return QA.sheet_line_quality(TB.read_table(spark, root, "label_rows"))
+
+
+def source_inventory(spark: SparkSession, root: str) -> DataFrame:
+    records, _, manifest = inputs(spark, root)
+    return J.source_inventory(records, manifest)
+
+
+def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    compounds, assays = compounds_and_assays(spark, root)
+    return LR.label_conflicts(compounds, assays)
+
+
+def fold_overlap(spark: SparkSession, root: str) -> DataFrame:
+    records, _, manifest = inputs(spark, root)
+    return LR.fold_overlap(CP.extract_compounds(records, manifest))
+
+
+def id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    records, _, manifest = inputs(spark, root)
+    return LR.id_collisions(CP.extract_compounds(records, manifest))
+
+
+def unlabelled_compounds(spark: SparkSession, root: str) -> DataFrame:
+    compounds, assays = compounds_and_assays(spark, root)
+    return LR.unlabelled_compounds(compounds, assays)
+
+
+def orphan_labels(spark: SparkSession, root: str) -> DataFrame:
+    compound_rows, assays = staged_tables(spark, root)
+    return LR.orphan_labels(compound_rows, assays)
+
+
+def label_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    records, label_rows, manifest = inputs(spark, root)
+    return LR.label_value_profile(CP.assembled_assays(records, label_rows, manifest, with_origin=True))
+
+
+def most_active_structures(spark: SparkSession, root: str) -> DataFrame:
+    compounds, assays = compounds_and_assays(spark, root)
+    return LR.most_active_structures(CS.structure_labels(compounds, assays))
+
+
+def assay_summary(spark: SparkSession, root: str) -> DataFrame:
+    compounds, assays = compounds_and_assays(spark, root)
+    tables = J.build_consolidated_tables(compounds, assays)
+    return LR.assay_summary(CS.structure_labels(compounds, assays), tables["flattened"])
+
+
+def label_density(spark: SparkSession, root: str) -> DataFrame:
+    compounds, assays = compounds_and_assays(spark, root)
+    tables = J.build_consolidated_tables(compounds, assays)
+    return LR.label_density(tables["flattened"], tables["assay_ids"])
+
+
+def record_sheet_agreement(spark: SparkSession, root: str) -> DataFrame:
+    compound_rows, assays = staged_tables(spark, root)
+    return LR.record_sheet_agreement(compound_rows, assays)
+
+
+def assay_coactivity(spark: SparkSession, root: str) -> DataFrame:
+    compounds, assays = compounds_and_assays(spark, root)
+    return LR.assay_coactivity(CS.structure_labels(compounds, assays))
+
+
+def structure_size_profile(spark: SparkSession, root: str) -> DataFrame:
+    compound_rows, _ = staged_tables(spark, root)
+    return LR.structure_size_profile(compound_rows)
+
+
+def approx_distinct_structures(spark: SparkSession, root: str) -> DataFrame:
+    compound_rows, _ = staged_tables(spark, root)
+    return LR.approx_distinct_structures(compound_rows)
+
+
+def approx_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    compound_rows, _ = staged_tables(spark, root)
+    return LR.approx_size_quantiles(compound_rows)
+
+
+def feature_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    flattened = consolidated(spark, root)
+    return LR.feature_vocabulary(
+        {name: FT.compute_features(flattened, name) for name in ("element", "bond_pair")}
+    )
+
+
+# -- molecules -------------------------------------------------------------------
+
+
+def fragment_counts(spark: SparkSession, root: str) -> DataFrame:
+    return MO.fragment_counts(_records(spark, root))
+
+
+def parent_structures(spark: SparkSession, root: str) -> DataFrame:
+    return MO.parent_structures(_records(spark, root))
+
+
+def ring_counts(spark: SparkSession, root: str) -> DataFrame:
+    return MO.ring_counts(_records(spark, root))
+
+
+def charge_isotope_records(spark: SparkSession, root: str) -> DataFrame:
+    return MO.charge_isotope_records(_records(spark, root))
+
+
+def formula_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    records, _, manifest = inputs(spark, root)
+    return MO.formula_mismatches(records, manifest)
