@@ -34,6 +34,15 @@ REASONS = (
 CHARGE_CODES = {1: 3, 2: 2, 3: 1, 5: -1, 6: -2, 7: -3}
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` evaluated once and bound to ``v``.
+
+    Spark evaluates an expression captured inside a lambda once per array
+    element; binding it first keeps per-row cost linear in the record size.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def record_lines(record: Column) -> Column:
     """The record text with every CR removed, split on LF (trailing empty kept)."""
     return F.split(F.regexp_replace(record, "\r", ""), "\n", -1)
@@ -117,27 +126,32 @@ def rejection_reason(lines: Column) -> Column:
     atom and bond lines, bond ends in range and a later ``M  END`` line.
     Valence and chemistry are not checked.
     """
-    a = atom_count(lines)
-    b = bond_count(lines)
-    version_ok = F.coalesce(F.rtrim(counts_line(lines)).endswith("V2000"), F.lit(False))
-    counts_ok = a.isNotNull() & b.isNotNull() & (a >= 0) & (b >= 0)
-    atoms = atom_lines(lines, a)
-    bonds = bond_lines(lines, a, b)
-    atoms_ok = (F.size(atoms) == a) & F.forall(atoms, _is_atom_line)
-    bonds_ok = (F.size(bonds) == b) & F.forall(bonds, _is_bond_line)
-    range_ok = F.forall(bonds, lambda l: _bond_in_range(l, a))
-    tail = F.slice(lines, 5 + a + b, F.greatest(F.size(lines) - 4 - a - b, F.lit(0)))
-    end_ok = F.when(
-        F.size(lines) > 4 + a + b, F.array_contains(tail, END_LINE)
-    ).otherwise(F.lit(False))
-    return (
-        F.when(~version_ok, F.lit(REASONS[0]))
-        .when(~counts_ok, F.lit(REASONS[1]))
-        .when(~atoms_ok, F.lit(REASONS[2]))
-        .when(~bonds_ok, F.lit(REASONS[3]))
-        .when(~range_ok, F.lit(REASONS[4]))
-        .when(~end_ok, F.lit(REASONS[5]))
-    )
+    def check(v: Column) -> Column:
+        ls, a, b = v["lines"], v["a"], v["b"]
+        version_ok = F.coalesce(F.rtrim(counts_line(ls)).endswith("V2000"), F.lit(False))
+        counts_ok = a.isNotNull() & b.isNotNull() & (a >= 0) & (b >= 0)
+        atoms = atom_lines(ls, a)
+        bonds = bond_lines(ls, a, b)
+        atoms_ok = (F.size(atoms) == a) & F.forall(atoms, _is_atom_line)
+        bonds_ok = (F.size(bonds) == b) & F.forall(bonds, _is_bond_line)
+        range_ok = F.forall(bonds, lambda l: _bond_in_range(l, a))
+        tail = F.slice(ls, 5 + a + b, F.greatest(F.size(ls) - 4 - a - b, F.lit(0)))
+        end_ok = F.when(F.size(ls) > 4 + a + b, F.array_contains(tail, END_LINE)).otherwise(F.lit(False))
+        return (
+            F.when(~version_ok, F.lit(REASONS[0]))
+            .when(~counts_ok, F.lit(REASONS[1]))
+            .when(~atoms_ok, F.lit(REASONS[2]))
+            .when(~bonds_ok, F.lit(REASONS[3]))
+            .when(~range_ok, F.lit(REASONS[4]))
+            .when(~end_ok, F.lit(REASONS[5]))
+        )
+
+    return let(_with_counts(lines), check)
+
+
+def _with_counts(lines: Column) -> Column:
+    """``struct(lines, a, b)``: the lines with their atom and bond counts."""
+    return F.struct(lines.alias("lines"), atom_count(lines).alias("a"), bond_count(lines).alias("b"))
 
 
 def end_position(lines: Column) -> Column:
@@ -177,15 +191,16 @@ def property_entries(lines: Column) -> Column:
 
 def last_wins(entries: Column) -> Column:
     """Map of entries where a repeated name keeps its last value."""
-    n = F.size(entries)
-    kept = F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(n - i - 1, F.lit(0))),
-            lambda x: x["name"] == e["name"],
-        ),
-    )
-    return F.map_from_entries(kept)
+
+    def keep_last(v: Column) -> Column:
+        es, rev = v["es"], v["rev"]
+        # Entry i (0-based) is the last of its name when the first match in
+        # the reversed names sits at reversed position n - i.
+        kept = F.filter(es, lambda e, i: F.array_position(rev, e["name"]) == F.size(es) - i)
+        return F.map_from_entries(kept)
+
+    bound = F.struct(entries.alias("es"), F.reverse(F.transform(entries, lambda e: e["name"])).alias("rev"))
+    return let(bound, keep_last)
 
 
 def _charge_from_code(code: Column) -> Column:
@@ -232,30 +247,39 @@ def atoms(lines: Column) -> Column:
     when present, else from the atom-line code.  ``isotope`` is the
     ``M  ISO`` mass when present, else the atom-line mass difference.
     """
-    a = atom_count(lines)
-    b = bond_count(lines)
-    chg = _property_block_entries(lines, "M  CHG", a, b)
-    iso = _property_block_entries(lines, "M  ISO", a, b)
-    body = atom_lines(lines, a)
-    return F.transform(
-        body,
-        lambda l, i: F.struct(
-            F.trim(field(l, 32, 3)).alias("symbol"),
-            _override(chg, i + 1, _charge_from_code(F.coalesce(int_field(l, 37, 3), F.lit(0)))).alias("charge"),
-            _override(iso, i + 1, F.coalesce(int_field(l, 35, 2), F.lit(0))).alias("isotope"),
-        ),
-    )
+    def build(v: Column) -> Column:
+        ls, a, b = v["lines"], v["a"], v["b"]
+        return let(
+            F.struct(
+                _property_block_entries(ls, "M  CHG", a, b).alias("chg"),
+                _property_block_entries(ls, "M  ISO", a, b).alias("iso"),
+                atom_lines(ls, a).alias("body"),
+            ),
+            lambda p: F.transform(
+                p["body"],
+                lambda l, i: F.struct(
+                    F.trim(field(l, 32, 3)).alias("symbol"),
+                    _override(p["chg"], i + 1, _charge_from_code(F.coalesce(int_field(l, 37, 3), F.lit(0)))).alias(
+                        "charge"
+                    ),
+                    _override(p["iso"], i + 1, F.coalesce(int_field(l, 35, 2), F.lit(0))).alias("isotope"),
+                ),
+            ),
+        )
+
+    return let(_with_counts(lines), build)
 
 
 def bonds(lines: Column) -> Column:
     """Bonds of a valid record: ``array<struct<a, b, order>>`` with 1-based atom numbers."""
-    a = atom_count(lines)
-    b = bond_count(lines)
-    return F.transform(
-        bond_lines(lines, a, b),
-        lambda l: F.struct(
-            int_field(l, 1, 3).alias("a"),
-            int_field(l, 4, 3).alias("b"),
-            int_field(l, 7, 3).alias("order"),
-        ),
-    )
+    def build(v: Column) -> Column:
+        return F.transform(
+            bond_lines(v["lines"], v["a"], v["b"]),
+            lambda l: F.struct(
+                int_field(l, 1, 3).alias("a"),
+                int_field(l, 4, 3).alias("b"),
+                int_field(l, 7, 3).alias("order"),
+            ),
+        )
+
+    return let(_with_counts(lines), build)

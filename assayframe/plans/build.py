@@ -27,7 +27,7 @@ from assayframe.sources import tables as TB
 def inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """sdf_records, label_rows and source_manifest under ``root``."""
     return (
-        TB.read_table(spark, root, "sdf_records"),
+        TB.read_raw(spark, root, "sdf_records"),
         TB.read_table(spark, root, "label_rows"),
         TB.read_table(spark, root, "source_manifest"),
     )
@@ -63,19 +63,19 @@ def consolidated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, root: str) -> DataFrame:
-    return R.validate_records(TB.read_table(spark, root, "sdf_records"))
+    return R.validate_records(TB.read_raw(spark, root, "sdf_records"))
 
 
 def parse_records(spark: SparkSession, root: str) -> DataFrame:
-    return R.parse_records(TB.read_table(spark, root, "sdf_records"))
+    return R.parse_records(TB.read_raw(spark, root, "sdf_records"))
 
 
 def record_properties(spark: SparkSession, root: str) -> DataFrame:
-    return R.record_properties(TB.read_table(spark, root, "sdf_records"))
+    return R.record_properties(TB.read_raw(spark, root, "sdf_records"))
 
 
 def mol_blocks(spark: SparkSession, root: str) -> DataFrame:
-    return R.mol_blocks(TB.read_table(spark, root, "sdf_records"))
+    return R.mol_blocks(TB.read_raw(spark, root, "sdf_records"))
 
 
 def resolve_record_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +84,7 @@ def resolve_record_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def structure_keys(spark: SparkSession, root: str) -> DataFrame:
-    return CP.structure_keys(TB.read_table(spark, root, "sdf_records"))
+    return CP.structure_keys(TB.read_raw(spark, root, "sdf_records"))
 
 
 def extract_compounds(spark: SparkSession, root: str) -> DataFrame:
@@ -169,13 +169,13 @@ def consolidate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
-    return AR.unpack_archives(TB.read_table(spark, root, "sdf_archives")).select(
+    return AR.unpack_archives(TB.read_raw(spark, root, "sdf_archives")).select(
         "archive_key", "archive_name", "member", "source", "ordinal", "record"
     )
 
 
 def archive_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return AR.archive_inventory(TB.read_table(spark, root, "sdf_archives"), TB.read_table(spark, root, "source_manifest"))
+    return AR.archive_inventory(TB.read_raw(spark, root, "sdf_archives"), TB.read_table(spark, root, "source_manifest"))
 
 
 def archives_to_features(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +183,7 @@ def archives_to_features(spark: SparkSession, root: str) -> DataFrame:
     out = TB.scratch_dir(spark, "archives")
     J.archives_to_features(
         spark,
-        TB.read_table(spark, root, "sdf_archives"),
+        TB.read_raw(spark, root, "sdf_archives"),
         TB.read_table(spark, root, "label_rows"),
         TB.read_table(spark, root, "source_manifest"),
         out,
@@ -217,7 +217,7 @@ def export_fold_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return TB.read_table(spark, root, "sdf_records")
+    return TB.read_raw(spark, root, "sdf_records")
 
 
 def invalid_record_summary(spark: SparkSession, root: str) -> DataFrame:

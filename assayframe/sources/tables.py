@@ -26,6 +26,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# Raw inputs whose per-row parsing dominates a job's cost.
+RAW_TABLES = ("sdf_records", "sdf_archives")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    A large delivery arrives as many files and splits and is left as read,
+    with no shuffle; a delivery packed into one row group would otherwise
+    be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A raw input table, spread over the cluster before per-row parsing."""
+    return spread(read_table(spark, root, name))
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -96,9 +118,11 @@ __all__ = [
     "local_path",
     "materialize",
     "path_exists",
+    "read_raw",
     "read_table",
     "scratch_dir",
     "shared_dir",
+    "spread",
     "table_path",
     "write_table",
 ]
