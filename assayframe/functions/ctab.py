@@ -150,8 +150,11 @@ def rejection_reason(lines: Column) -> Column:
 
 
 def _with_counts(lines: Column) -> Column:
-    """``struct(lines, a, b)``: the lines with their atom and bond counts."""
-    return F.struct(lines.alias("lines"), atom_count(lines).alias("a"), bond_count(lines).alias("b"))
+    """``struct(lines, a, b)``: the lines (split once) with their atom and bond counts."""
+    return let(
+        lines,
+        lambda ls: F.struct(ls.alias("lines"), atom_count(ls).alias("a"), bond_count(ls).alias("b")),
+    )
 
 
 def end_position(lines: Column) -> Column:

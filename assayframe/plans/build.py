@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayframe.operators import clusters as CL
 from assayframe.operators import compounds as CP
 from assayframe.operators import consolidate as CS
 from assayframe.operators import features as FT
@@ -19,6 +20,7 @@ from assayframe.operators import label_reports as LR
 from assayframe.operators import molecules as MO
 from assayframe.operators import quality as QA
 from assayframe.operators import records as R
+from assayframe.operators import schemas as SC
 from assayframe.plans import jobs as J
 from assayframe.sources import archives as AR
 from assayframe.sources import tables as TB
@@ -336,7 +338,7 @@ def approx_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    flattened = consolidated(spark, root)
+    flattened = TB.materialize(consolidated(spark, root))
     return LR.feature_vocabulary(
         {name: FT.compute_features(flattened, name) for name in ("element", "bond_pair")}
     )
@@ -364,3 +366,19 @@ def charge_isotope_records(spark: SparkSession, root: str) -> DataFrame:
 def formula_mismatches(spark: SparkSession, root: str) -> DataFrame:
     records, _, manifest = inputs(spark, root)
     return MO.formula_mismatches(records, manifest)
+
+
+# -- graph and schema -----------------------------------------------------------
+
+
+def id_structure_clusters(spark: SparkSession, root: str) -> DataFrame:
+    records, _, manifest = inputs(spark, root)
+    return CL.id_structure_clusters(CS.compound_ids(CP.extract_compounds(records, manifest)))
+
+
+def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
+    """Conformance of the built compounds, assays and assay_ids tables; raises on failure."""
+    records, label_rows, manifest = inputs(spark, root)
+    tables = J.build_ingest_tables(records, label_rows, manifest)
+    tables["assay_ids"] = CS.assay_ids(tables["assays"])
+    return SC.check_conformance(spark, tables)

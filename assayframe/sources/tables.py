@@ -31,15 +31,17 @@ RAW_TABLES = ("sdf_records", "sdf_archives")
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+    """Spread ``df`` over the cluster's cores when its scan yields fewer partitions.
 
     A large delivery arrives as many files and splits and is left as read,
-    with no shuffle; a delivery packed into one row group would otherwise
-    be parsed by a single task.
+    with no shuffle.  A delivery packed into one row group would otherwise
+    be parsed by a single task: it is dealt round robin over the cores and
+    checkpointed, because the optimizer would push a filter over the parsed
+    text below a plain repartition, back into the single scan task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return materialize(df.repartition(cores))
     return df
 
 
