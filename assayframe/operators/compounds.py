@@ -151,6 +151,29 @@ def sheet_fields(label_rows: DataFrame) -> tuple[DataFrame, list[str]]:
     return lines.withColumn("fields", cleaned), header
 
 
+# Reference SQL (DuckDB, table label_rows) for melt_label_sheet.
+MELT_LABEL_SHEET_SQL = """
+WITH header AS (
+    SELECT line_no, string_split(replace(line, chr(13), ''), chr(9)) AS names
+    FROM label_rows ORDER BY line_no LIMIT 1
+),
+data_lines AS (
+    SELECT string_split(replace(l.line, chr(13), ''), chr(9)) AS f, h.names
+    FROM label_rows l, header h
+    WHERE l.line_no <> h.line_no
+),
+cells AS (
+    SELECT f, names, unnest(range(2, len(names) + 1)) AS i FROM data_lines
+)
+SELECT nullif(nullif(f[1], 'x'), '') AS mol_id,
+       names[i] AS assay_id,
+       CAST(nullif(nullif(f[i], 'x'), '') AS INTEGER) AS activity
+FROM cells
+WHERE nullif(nullif(f[1], 'x'), '') IS NOT NULL
+  AND nullif(nullif(f[i], 'x'), '') IS NOT NULL
+"""
+
+
 def melt_label_sheet(label_rows: DataFrame) -> DataFrame:
     """Unpivot the wide sheet into (mol_id, assay_id, activity) rows.
 

@@ -69,6 +69,22 @@ def approx_property_cardinality(records: DataFrame, rsd: float = 0.01) -> DataFr
     return R.property_rows(records).groupBy("source", "name").agg(F.approx_count_distinct("value", rsd).alias("est_values"))
 
 
+# Reference SQL (DuckDB, table sdf_records) for redelivered_records.
+REDELIVERED_RECORDS_SQL = """
+WITH rows_once AS (
+    SELECT DISTINCT record_key, source, staged_at, record FROM sdf_records
+)
+SELECT source,
+       MIN(record_key) AS first_key,
+       COUNT(DISTINCT record_key) AS n_keys,
+       MIN(staged_at) AS first_staged,
+       MAX(staged_at) AS last_staged
+FROM rows_once
+GROUP BY source, replace(record, chr(13), '')
+HAVING COUNT(DISTINCT record_key) >= 2
+"""
+
+
 def redelivered_records(records: DataFrame) -> DataFrame:
     """Record texts (CR removed) staged under two or more keys within a source."""
     text = F.regexp_replace(F.col("record"), "\r", "")
@@ -86,6 +102,15 @@ def redelivered_records(records: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB, table sdf_records) for repeated_rows.
+REPEATED_ROWS_SQL = """
+SELECT record_key, COUNT(*) AS n_copies
+FROM sdf_records
+GROUP BY record_key, source, staged_at, record
+HAVING COUNT(*) >= 2
+"""
+
+
 def repeated_rows(records: DataFrame) -> DataFrame:
     """Full rows that occur two or more times, with their copy count.
 
