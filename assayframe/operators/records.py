@@ -37,6 +37,11 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
+def is_valid(record) -> F.Column:
+    """True when a record text passes every structural check."""
+    return ctab.rejection_reason(ctab.record_lines(record)).isNull()
+
+
 def validate_records(records: DataFrame) -> DataFrame:
     """Flag each record valid or not, with the first failing check as reason."""
     return with_lines(records).select(

@@ -194,6 +194,7 @@ def merge_structures(
     assays: DataFrame,
     new_compounds: DataFrame,
     new_assays: DataFrame,
+    numbering: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Upsert the structure rows touched by new compounds and assay rows.
 
@@ -201,11 +202,12 @@ def merge_structures(
     of its ids gains a compounds or assay row.  Touched structures are
     recomputed from all their compounds rows and every assay row of their
     ids; other rows of ``flattened`` are kept as they are.  Existing assay
-    numbers never change.
+    numbers never change, unless ``numbering`` is given: then it is used
+    as is, and ``flattened`` must already carry it.
     """
     all_compounds = compounds.select(*CP.COMPOUND_COLUMNS).unionByName(new_compounds.select(*CP.COMPOUND_COLUMNS))
     all_assays = assays.select(*CP.ASSAY_COLUMNS).unionByName(new_assays.select(*CP.ASSAY_COLUMNS))
-    ids = TB.materialize(extend_assay_ids(assay_ids, new_assays))
+    ids = TB.materialize(extend_assay_ids(assay_ids, new_assays) if numbering is None else numbering)
     new_mol_ids = new_compounds.select("mol_id").unionByName(new_assays.select("mol_id")).distinct()
     touched = TB.materialize(
         new_compounds.select("structure_key")
