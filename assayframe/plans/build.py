@@ -21,6 +21,7 @@ from assayframe.operators import molecules as MO
 from assayframe.operators import quality as QA
 from assayframe.operators import records as R
 from assayframe.operators import schemas as SC
+from assayframe.operators import similarity as SM
 from assayframe.plans import jobs as J
 from assayframe.sources import archives as AR
 from assayframe.sources import tables as TB
@@ -382,3 +383,9 @@ def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
     tables = J.build_ingest_tables(records, label_rows, manifest)
     tables["assay_ids"] = CS.assay_ids(tables["assays"])
     return SC.check_conformance(spark, tables)
+
+
+def similar_structures(spark: SparkSession, root: str) -> DataFrame:
+    """Structure pairs with weighted Jaccard >= 0.9 over bond-pair feature counts."""
+    featured = TB.materialize(FT.compute_features(consolidated(spark, root), "bond_pair"))
+    return SM.similar_structures(featured)
