@@ -17,6 +17,7 @@ from assayframe.operators import compounds as CP
 from assayframe.operators import consolidate as CS
 from assayframe.operators import features as FT
 from assayframe.operators import label_reports as LR
+from assayframe.operators import models as ML
 from assayframe.operators import molecules as MO
 from assayframe.operators import quality as QA
 from assayframe.operators import records as R
@@ -389,3 +390,23 @@ def similar_structures(spark: SparkSession, root: str) -> DataFrame:
     """Structure pairs with weighted Jaccard >= 0.9 over bond-pair feature counts."""
     featured = TB.materialize(FT.compute_features(consolidated(spark, root), "bond_pair"))
     return SM.similar_structures(featured)
+
+
+# -- models ---------------------------------------------------------------------
+
+
+def _model_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    compounds, assays = compounds_and_assays(spark, root)
+    flattened = J.build_consolidated_tables(compounds, assays)["flattened"]
+    vectors = ML.structure_vectors(spark, FT.compute_features(flattened, "tox"))
+    return vectors, compounds, assays
+
+
+def activity_models(spark: SparkSession, root: str) -> DataFrame:
+    """Per-assay logistic regression trained on fold 0, ROC AUC on fold-1-only structures."""
+    return ML.activity_models(*_model_inputs(spark, root))
+
+
+def score_fold_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Active-class probabilities of score-fold structures from fold-0 models."""
+    return ML.score_fold_predictions(*_model_inputs(spark, root))
