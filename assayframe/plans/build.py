@@ -410,3 +410,9 @@ def activity_models(spark: SparkSession, root: str) -> DataFrame:
 def score_fold_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Active-class probabilities of score-fold structures from fold-0 models."""
     return ML.score_fold_predictions(*_model_inputs(spark, root))
+
+
+def label_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """Missing structure-assay cells filled from the structure's other assay outcomes."""
+    compounds, assays = compounds_and_assays(spark, root)
+    return ML.impute_labels(CS.structure_labels(compounds, assays))
