@@ -151,7 +151,7 @@ def sheet_fields(label_rows: DataFrame) -> tuple[DataFrame, list[str]]:
     return lines.withColumn("fields", cleaned), header
 
 
-# Reference SQL (DuckDB, table label_rows) for melt_label_sheet.
+# The same result in plain SQL (DuckDB, table label_rows) for melt_label_sheet.
 MELT_LABEL_SHEET_SQL = """
 WITH header AS (
     SELECT line_no, string_split(replace(line, chr(13), ''), chr(9)) AS names

@@ -69,7 +69,7 @@ def approx_property_cardinality(records: DataFrame, rsd: float = 0.01) -> DataFr
     return R.property_rows(records).groupBy("source", "name").agg(F.approx_count_distinct("value", rsd).alias("est_values"))
 
 
-# Reference SQL (DuckDB, table sdf_records) for redelivered_records.
+# The same result in plain SQL (DuckDB, table sdf_records) for redelivered_records.
 REDELIVERED_RECORDS_SQL = """
 WITH rows_once AS (
     SELECT DISTINCT record_key, source, staged_at, record FROM sdf_records
@@ -102,7 +102,7 @@ def redelivered_records(records: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, table sdf_records) for repeated_rows.
+# The same result in plain SQL (DuckDB, table sdf_records) for repeated_rows.
 REPEATED_ROWS_SQL = """
 SELECT record_key, COUNT(*) AS n_copies
 FROM sdf_records

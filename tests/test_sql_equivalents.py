@@ -1,4 +1,4 @@
-"""Queries with a reference SQL statement, compared with DuckDB on staged tables."""
+"""Queries that have a plain SQL statement of their result, compared with DuckDB on staged tables."""
 
 from __future__ import annotations
 
