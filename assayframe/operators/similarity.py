@@ -14,6 +14,10 @@ similarities are exact.  The only shuffles are the MinHash aggregation
 (map-side partial ``min``), the band self-join on (band, signature) and
 the two lookups of the candidates' maps.  A band bucket holds structures
 whose sampled features agree; pairs inside it are candidates by design.
+A bucket of ``m`` structures is salted into ``ceil(m / SPLIT_ROWS)``
+parts: each structure takes one part by hash on the left side of the
+self-join and is repeated in every part on the right, so every pair of
+the bucket is still formed exactly once, spread over that many tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from pyspark.sql import functions as F
 BANDS = 10
 ROWS = 5
 THRESHOLD = 0.9
+# Bucket members per salted part of the band self-join.
+SPLIT_ROWS = 1000
 
 
 def weighted_jaccard(a: Column, b: Column) -> Column:
@@ -67,12 +73,23 @@ def minhash_signatures(featured: DataFrame, bands: int = BANDS, rows: int = ROWS
     return minima.select("structure_key", F.inline(band_sigs))
 
 
-def similar_structures(featured: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def similar_structures(
+    featured: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS, split_rows: int = SPLIT_ROWS
+) -> DataFrame:
     """Pairs a < b of structure_key with weighted Jaccard >= ``threshold``."""
     sigs = minhash_signatures(featured, bands, rows)
-    a, b = sigs.alias("a"), sigs.alias("b")
+    sizes = sigs.groupBy("band", "signature").agg(F.count(F.lit(1)).alias("m"))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(split_rows))).cast("int")
+    sized = sigs.join(sizes, ["band", "signature"]).withColumn("parts", parts)
+    a = sized.withColumn("salt", F.pmod(F.xxhash64("structure_key"), F.col("parts")).cast("int")).alias("a")
+    b = sized.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("b")
     candidates = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.signature") == F.col("b.signature")))
+        a.join(
+            b,
+            (F.col("a.band") == F.col("b.band"))
+            & (F.col("a.signature") == F.col("b.signature"))
+            & (F.col("a.salt") == F.col("b.salt")),
+        )
         .where(F.col("a.structure_key") < F.col("b.structure_key"))
         .select(F.col("a.structure_key").alias("structure_a"), F.col("b.structure_key").alias("structure_b"))
         .distinct()

@@ -40,3 +40,23 @@ def test_pairs_match_exhaustive_search(spark):
         assert abs(sim - exact(maps[pair[0]], maps[pair[1]])) < 1e-9 and sim >= 0.9
     assert len(set(got) & set(truth)) >= 0.9 * len(truth)
     assert len(truth) > 20
+
+
+def test_salted_buckets_give_the_same_pairs(spark):
+    # Forty copies of one map fill one bucket per band; splitting it into parts of one or two
+    # members must neither lose nor repeat a pair.
+    maps = {f"c{i:02d}": {"C-C:1": 6, "C-O:2": 1} for i in range(40)}
+    rng = random.Random(5)
+    for i in range(30):
+        maps[f"r{i:02d}"] = {f"C-{e}:1": rng.randint(1, 9) for e in rng.sample("CNOSPF", 3)}
+    df = spark.createDataFrame(list(maps.items()), "structure_key string, features map<string,int>")
+
+    def pairs(split_rows):
+        rows = SM.similar_structures(df, split_rows=split_rows).collect()
+        assert len(rows) == len({(r["structure_a"], r["structure_b"]) for r in rows})
+        return {(r["structure_a"], r["structure_b"]): r["similarity"] for r in rows}
+
+    whole = pairs(10_000)
+    assert set(itertools.combinations(sorted(k for k in maps if k.startswith("c")), 2)) <= set(whole)
+    assert pairs(1) == whole
+    assert pairs(2) == whole
