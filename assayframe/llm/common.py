@@ -41,3 +41,26 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 def same_id(left: DataFrame, right: DataFrame, key: str) -> Column:
     """Join condition on an id column in which null equals null."""
     return left[key].eqNullSafe(right[key])
+
+
+def held_out(doc_id: str) -> Column:
+    """Whether labels of this id are kept for testing: a third of all ids, by checksum; never a null id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, most: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of ``docs`` with a training label: all, or a random ``most`` of them.
+
+    Ids whose labels are null, disagree or are held out are not used.  A repeated row
+    of ``docs`` is used as often as it occurs.
+    """
+    known = (
+        labels.filter(~held_out("doc_id"))
+        .groupBy(F.col("doc_id").alias("labelled_id"))
+        .agg(F.min(column).alias("label"), F.max(column).alias("other"))
+        .filter("label = other")
+        .drop("other")
+    )
+    chosen = known.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
+    return staged(sample.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label"), f"{column}-sample")
