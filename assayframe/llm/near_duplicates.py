@@ -21,9 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from assayframe.functions.shipping import ship_by_value
 from assayframe.llm.common import documents, staged, word_array
+from assayframe.llm.tokens import mix
 from assayframe.operators.components import connected_components
 
+ship_by_value(__name__)
+
 SHINGLE = 5
 SIMILARITY = 0.8
 #: A pair at the similarity limit shares none of the bands about once in 30,000 times.
@@ -31,13 +35,6 @@ BANDS, ROWS = 26, 5
 M = BANDS * ROWS
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """A well-spread 64-bit hash of 64-bit integers."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def shingle_counts(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, shingle hash and count of every distinct shingle, sorted by row and hash.
 
@@ -80,7 +77,7 @@ def signatures(n: int, row: np.ndarray, shingle: np.ndarray, count: np.ndarray)
     time, unit = np.zeros(len(row)), 2.0**-53
     while len(row):
         seed = mix(seed + np.uint64(0x9E3779B97F4A7C15))
-        time = time - np.log1p(-(seed >> np.uint64(11)) * unit) / width
+        time = time - np.log1p((seed >> np.uint64(11)) * -unit) / width
         other = mix(seed)
         place = row * M + ((other >> np.uint64(32)) * np.uint64(M) >> np.uint64(32)).astype(np.int64)
         height = low + (other & np.uint64(2**32 - 1)) * 2.0**-32 * width
@@ -106,7 +103,8 @@ def _band_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for at in range(0, len(whole), 2000):
             batch = whole.slice(at, 2000)
             values = band_values(signatures(len(batch), *shingle_counts(batch["words"])))
-            bands = pa.ListArray.from_arrays(np.arange(0, values.size + 1, BANDS, dtype=np.int32), values.reshape(-1))
+            full = np.diff(batch["words"].offsets.to_numpy()) > 0  # a text without words resembles no other
+            bands = pa.ListArray.from_arrays(np.append(0, np.cumsum(full * BANDS)).astype(np.int32), values[full].reshape(-1))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["copy"], bands], ["doc_id", "copy", "bands"])
 
 
