@@ -102,7 +102,8 @@ class Examples:
             group[2:] = group[2] + 1, group[3] + label, min(group[4], i)
         entries = sorted(groups.values(), key=lambda g: (tuple(g[0]), tuple(g[1])))
         without = [g for g in entries if not len(g[0])]
-        self.base = (sum(g[3] for g in without) + labels.mean()) / (sum(g[2] for g in without) + 1)
+        rate = labels.mean() if len(labels) else 0.5
+        self.base = (sum(g[3] for g in without) + rate) / (sum(g[2] for g in without) + 1)
         entries = [g for g in entries if len(g[0])]
         self.size, self.toxic, self.ids = (np.array([g[k] for g in entries]) for k in (2, 3, 4))
         blocks = -(-len(entries) // BLOCK)
