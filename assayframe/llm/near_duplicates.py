@@ -8,13 +8,15 @@ document.  Each component keeps its earliest point.  Two documents then agree in
 a component with a probability equal to their weighted Jaccard similarity.
 
 Bands of the signature gather candidates.  A band's group is first tied together
-through one member; only pairs that could still join two different classes are
-compared after that, so a large group of copies never becomes all of its pairs.
+through one member; after that only pairs that could still join two different
+classes, and whose whole signatures are alike, are compared, so a large group of
+copies never becomes all of its pairs.
 Every link is verified on the multisets themselves.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,27 +24,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from assayframe.functions.shipping import ship_by_value
-from assayframe.llm.common import documents, staged, word_array
-from assayframe.llm.tokens import mix
+from assayframe.llm.common import documents, staged
+from assayframe.llm.tokens import hashed_tokens, mix
 from assayframe.operators.components import connected_components
 
 ship_by_value(__name__)
 
 SHINGLE = 5
 SIMILARITY = 0.8
+LIMIT = SIMILARITY - 1e-9  # for sums that end a bit lower
 #: A pair at the similarity limit shares none of the bands about once in 30,000 times.
-BANDS, ROWS = 26, 5
+BANDS, ROWS = 34, 6
 M = BANDS * ROWS
+#: Signature components that a pair shares before it is compared in full; a pair at
+#: the similarity limit shares 163 of the 204 on average, and fewer than this about once in 4,000 times.
+MIN_COMMON = 143
 
 
-def shingle_counts(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingle_counts(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, shingle hash and count of every distinct shingle, sorted by row and hash.
 
-    A row of fewer than ``SHINGLE`` words has all of them as its only shingle.
+    ``flat`` holds the word hashes of all rows, ``offsets`` where each row begins.  A
+    row of fewer than ``SHINGLE`` words has all of them as its only shingle.
     """
-    offsets = words.offsets.to_numpy().astype(np.int64)
-    flat = mix(words.values.to_numpy().view(np.uint64))[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
     size = np.diff(offsets)
     padded = np.concatenate([flat, np.zeros(SHINGLE, np.uint64)])
     row = np.repeat(np.arange(len(size)), size)
@@ -98,49 +102,66 @@ def band_values(signature: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
-def _band_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for at in range(0, len(whole), 2000):
-            batch = whole.slice(at, 2000)
-            values = band_values(signatures(len(batch), *shingle_counts(batch["words"])))
-            full = np.diff(batch["words"].offsets.to_numpy()) > 0  # a text without words resembles no other
-            bands = pa.ListArray.from_arrays(np.append(0, np.cumsum(full * BANDS)).astype(np.int32), values[full].reshape(-1))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["copy"], bands], ["doc_id", "copy", "bands"])
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """A 32-bit value for each component, which names the component and 16 bits of its time."""
+    bits = mix(signature.astype(np.float32).view(np.uint32).astype(np.uint64)) >> np.uint64(48)
+    return (np.arange(M, dtype=np.uint64) << np.uint64(16) | bits).astype(np.int32)
 
 
-def word_hashes(text: str = "text"):
-    return F.transform(word_array(text), lambda w: F.xxhash64(w))
+def _band_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, places, words, _ in hashed_tokens(batch["text"]):
+            part = batch.slice(row, len(places) - 1)
+            signature = signatures(len(part), *shingle_counts(words, places))
+            full = np.diff(places) > 0  # a text without words resembles no other
+            copies = [
+                hashlib.md5(words[a:b].tobytes() if b > a else b" " + (text.as_py() or "").encode()).digest()
+                for a, b, text in zip(places, places[1:], part["text"])
+            ]
+            lists = lambda values, n: pa.ListArray.from_arrays(np.append(0, np.cumsum(full * n)).astype(np.int32), values[full].reshape(-1))
+            columns = [part["doc_id"], pa.array(copies, pa.binary()), lists(band_values(signature), BANDS), lists(sketches(signature), M)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "bands", "sketch"])
 
 
 def banded(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``copy`` (equal for texts of the same words, or equal texts without words) and ``bands``."""
-    words = word_array("text")
-    same = F.md5(F.when(F.size(words) > 0, F.array_join(words, " ")).otherwise(F.concat(F.lit(" "), F.coalesce("text", F.lit("")))))
-    kind = "doc_id bigint, copy string, bands array<bigint>"
-    return docs.select("doc_id", same.alias("copy"), word_hashes().alias("words")).mapInArrow(_band_batches, kind)
+    """``doc_id``, ``copy`` (equal for texts of the same words, or equal texts without words), ``bands`` and ``sketch``."""
+    return docs.select("doc_id", "text").mapInArrow(_band_batches, "doc_id bigint, copy binary, bands array<bigint>, sketch array<int>")
+
+
+def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, places, words, _ in hashed_tokens(batch["text"]):
+            lists = pa.ListArray.from_arrays(places.astype(np.int32), words.view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(lists)), lists], ["doc_id", "words"])
+
+
+def flattened(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column and where each row's begin."""
+    offsets = words.offsets.to_numpy().astype(np.int64)
+    return words.values.to_numpy().view(np.uint64)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for at in range(0, len(whole), 1000):
             batch = whole.slice(at, 1000)
-            sides = [shingle_counts(batch[c]) for c in ("left_words", "right_words")]
+            sides = [shingle_counts(*flattened(batch[c])) for c in ("left_words", "right_words")]
             keys = [(row.astype(np.uint64) << np.uint64(44)) | shingle for row, shingle, _ in sides]
             _, i, j = np.intersect1d(*keys, assume_unique=True, return_indices=True)
             n = len(batch)
             common = np.bincount(sides[0][0][i], np.minimum(sides[0][2][i], sides[1][2][j]), n)
             total = sum(np.bincount(row, count, n) for row, _, count in sides) - common
-            good = pa.array(common >= SIMILARITY * total - 1e-9)
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(good), batch["b"].filter(good)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(common / np.maximum(total, 1))], ["a", "b", "similarity"])
 
 
-def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``: document ids) whose multisets are similar enough."""
+def compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``: document ids) with the weighted Jaccard similarity of their multisets."""
     ids = staged(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), "pair-ids")
-    words = staged(docs.join(ids, "doc_id", "left_semi").select("doc_id", word_hashes().alias("words")), "pair-words")
+    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    words = staged(texts.mapInArrow(_word_batches, "doc_id bigint, words array<bigint>"), "pair-words")
     side = lambda key, name: words.select(F.col("doc_id").alias(key), F.col("words").alias(name))
     joined = pairs.join(side("a", "left_words"), "a").join(side("b", "right_words"), "b")
-    return joined.select("a", "b", "left_words", "right_words").mapInArrow(_similar, "a bigint, b bigint")
+    return joined.select("a", "b", "left_words", "right_words").mapInArrow(_similar, "a bigint, b bigint, similarity double")
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -152,28 +173,38 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     exactly.  Rows without an id are in no class (null).  Other columns are ignored.
     """
     bands = staged(banded(docs.filter("doc_id is not null").select("doc_id", "text")), "bands")
-    copies = staged(bands.groupBy("copy").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands")), "distinct-texts")
+    copies = staged(bands.groupBy("copy").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "distinct-texts")
     members = copies.select("doc", F.explode("bands").alias("band"))
 
-    # Tie each group of a band together through one member, another one in each band.
-    centre = F.min_by("doc", F.xxhash64("doc", "band"))
-    groups = staged(members.groupBy("band").agg(centre.alias("centre"), F.count("*").alias("n")).filter("n > 1").drop("n"), "band-groups")
-    tied = staged(members.join(groups, "band"), "tied")
-    pair = [F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")]
-    links = staged(verified(docs, staged(tied.filter("doc != centre").select(*pair).distinct(), "pairs")), "links")
+    # Tie each group of a band to its most central member: the one with most company in all its bands.
+    groups = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    grouped = staged(members.join(groups, "band"), "band-groups")
+    central = grouped.join(grouped.groupBy("doc").agg(F.sum("n").alias("company")), "doc")
+    centres = central.groupBy("band").agg(F.max_by("doc", F.struct("company", "doc")).alias("centre"))
+    ends = [F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")]
+    tied = staged(grouped.join(centres, "band").select("band", "doc", *ends), "tied")
+    near = staged(compared(docs, staged(tied.filter("a != b").select("a", "b").distinct(), "pairs")), "compared")
+    links = near.filter(F.col("similarity") >= LIMIT).select("a", "b")
     classes = staged(connected_components(links, "a", "b"), "classes")
 
-    # What is left are pairs between different classes of one group.  The largest class is not paired with itself.
+    # What is left are pairs between different classes of one group.  The largest class is not paired with itself,
+    # and two members whose distances from the centre differ too much are too far from each other.
     label = F.coalesce("component", "doc").alias("class")
-    labelled = staged(tied.join(classes, F.col("doc") == F.col("node"), "left").select("band", "doc", label), "labelled")
+    away = (1 - F.coalesce("similarity", F.lit(1.0))).alias("away")
+    labelled = tied.join(near, ["a", "b"], "left").join(classes, F.col("doc") == F.col("node"), "left")
+    labelled = staged(labelled.select("band", "doc", away, label), "labelled")
     sizes = labelled.groupBy("band", "class").count()
     largest = sizes.groupBy("band").agg(F.max_by("class", "count").alias("largest"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    open_ = staged(labelled.join(largest, "band"), "open-groups")
-    few = open_.filter("class != largest").select("band", F.col("doc").alias("other"), F.col("class").alias("other_class"))
-    across = open_.join(few, "band").filter("class != other_class")
-    pair = [F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")]
+    open_ = labelled.join(largest, "band").join(copies.select("doc", "sketch"), "doc")
+    open_ = staged(open_.select("band", "doc", "away", "class", "sketch", (F.col("class") == F.col("largest")).alias("main")), "open-groups")
+    few = open_.filter("not main").select("band", *(F.col(c).alias(f"other_{c}") for c in ("doc", "away", "class", "sketch")))
+    apart = (F.col("class") != F.col("other_class")) & (F.col("main") | (F.col("doc") < F.col("other_doc")))
+    apart &= F.abs(F.col("away") - F.col("other_away")) <= 1 - LIMIT
+    alike = F.size(F.array_intersect("sketch", "other_sketch")) >= MIN_COMMON
+    across = open_.join(few, (open_["band"] == few["band"]) & apart & alike)
+    pair = [F.least("doc", "other_doc").alias("a"), F.greatest("doc", "other_doc").alias("b")]
     across = staged(across.select(*pair).distinct().join(links, ["a", "b"], "left_anti"), "pairs")
-    more = staged(verified(docs, across), "links")
+    more = staged(compared(docs, across).filter(F.col("similarity") >= LIMIT).select("a", "b"), "links")
     if not more.isEmpty():
         classes = staged(connected_components(links.union(more), "a", "b"), "classes")
 

@@ -43,7 +43,7 @@ def test_partitions_exchange_what_does_not_fit(spark, monkeypatch):
     assert sorted(r["length"] for r in rows) == sorted(n for n, in lengths)
     lengths = np.array([n for n, in lengths])
     at_once = len(packing.best_fit(lengths)[2])
-    assert packing.lower_bound(lengths) <= len({r["sequence_id"] for r in rows}) <= 1.05 * at_once
+    assert packing.lower_bound(lengths) <= len({r["sequence_id"] for r in rows}) <= at_once + 200 // 15 + 1  # less than one sequence is lost to each partition
 
 
 @given(st.lists(st.integers(1, 12), min_size=1, max_size=7))
