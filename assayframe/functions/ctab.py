@@ -59,7 +59,9 @@ def int_field(line: Column, start: int, length: int) -> Column:
 
 
 def _num_field(line: Column, start: int, length: int) -> Column:
-    return F.trim(field(line, start, length)).try_cast("double")
+    """Fixed-width decimal number; null for other texts, ``NaN`` and ``Infinity`` included."""
+    text = F.trim(field(line, start, length))
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
 
 
 def counts_line(lines: Column) -> Column:
@@ -171,7 +173,8 @@ def mol_block(lines: Column) -> Column:
 # A property header is a line starting with '>' and containing '<'; its
 # name runs from the first '<' to the next '>'.  Its value is the
 # following lines up to the first empty line or a line equal to '$$$$'.
-_PROPERTY_PATTERN = r"(?md)^>[^<\n]*<([^>\n]*)[^\n]*\n((?:(?!\$\$\$\$\n)[^\n]+\n)*)"
+# The possessive '*+' matches any number of lines without recursion.
+_PROPERTY_PATTERN = r"(?md)^>[^<\n]*<([^>\n]*)[^\n]*\n((?:(?!\$\$\$\$\n)[^\n]+\n)*+)"
 
 
 def property_entries(lines: Column) -> Column:

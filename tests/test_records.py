@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Row
+from pyspark.sql import Row, functions as F
 
+from assayframe.functions import ctab
 from assayframe.operators import records as R
 from sdf import ETHANOL, atom_line, bond_line, record
 
@@ -83,3 +84,17 @@ def test_record_without_end_has_no_properties(spark):
     atoms, bonds = ETHANOL
     text = record("t", atoms, bonds, [("NR-GR", "1")], end="M  EDN")
     assert R.parse_records(frame(spark, [text])).first()["properties"] == {}
+
+
+def test_coordinates_have_to_be_numbers(spark):
+    atoms, bonds = ETHANOL
+    good = record("odd", atoms, bonds)
+    line = good.split("\n")[4]
+    texts = [good.replace(line, f"{value:>10}" + line[10:], 1) for value in ("NaN", "Infinity", "1.5e", "-.5")]
+    assert reasons(spark, texts) == ["bad_atom_line"] * 3 + [None]
+
+
+def test_a_value_of_many_lines(spark):
+    text = "M  END\n> <Comment>\n" + "x\n" * 100_000 + "\n> <Last>\n1\n\n$$$$"
+    entries = spark.createDataFrame([(text,)], "t string").select(ctab.property_entries(F.split("t", "\n"))).first()[0]
+    assert [(e["name"], len(e["value"])) for e in entries] == [("Comment", 199_999), ("Last", 1)]
