@@ -24,8 +24,8 @@ DIGITS = 8
 def anchors(text: str | Column) -> Column:
     """The selected runs of a text, in order: array of ``(hash, pos)``, ``pos`` in words from 0.
 
-    A text of fewer than ``K`` words has its whole word list as its only run,
-    so texts without words (null, empty, punctuation only) agree as well.
+    A text of fewer than ``K`` words, or without a selected run, has its whole word
+    list as its only run, so texts without words (null, empty, punctuation only) agree.
     """
     words = word_array(text)
     inner = K - S + 1
@@ -39,7 +39,8 @@ def anchors(text: str | Column) -> Column:
 
     let = lambda value, body: F.get(F.transform(F.array(value), body), F.lit(0))
     whole = lambda w: F.array(F.struct(F.xxhash64(F.array_join(w, " ")).alias("hash"), F.lit(0).alias("pos")))
-    return let(words, lambda w: F.when(F.size(w) < K, whole(w)).otherwise(let(with_inner(w), closed)))
+    some = lambda found, w: let(found, lambda a: F.when(F.size(a) > 0, a).otherwise(whole(w)))
+    return let(words, lambda w: F.when(F.size(w) < K, whole(w)).otherwise(some(let(with_inner(w), closed), w)))
 
 
 def fingerprint(text: str | Column) -> Column:

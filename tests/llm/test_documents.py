@@ -104,6 +104,12 @@ def test_fingerprints(spark, texts):
     assert near[0] == near[3] == 1 and near[1] > 0.8 and near[2] < 0.1
 
 
+def test_every_text_has_an_anchor(spark):
+    rng = random.Random(4)
+    rows = spark.createDataFrame([(prose(rng, 6),) for _ in range(60)], "a string").select(F.size(fingerprints.anchors("a")), fingerprints.likeness(fingerprints.fingerprint("a"), fingerprints.fingerprint("a")))
+    assert all(tuple(r) == (1, 1.0) for r in rows.collect())
+
+
 def test_anchors_depend_on_their_own_words(spark):
     rng = random.Random(8)
     shared = prose(rng, 60)
