@@ -195,15 +195,16 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     labelled = staged(labelled.select("band", "doc", away, label), "labelled")
     sizes = labelled.groupBy("band", "class").count()
     largest = sizes.groupBy("band").agg(F.max_by("class", "count").alias("largest"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    open_ = labelled.join(largest, "band").join(copies.select("doc", "sketch"), "doc")
-    open_ = staged(open_.select("band", "doc", "away", "class", "sketch", (F.col("class") == F.col("largest")).alias("main")), "open-groups")
-    few = open_.filter("not main").select("band", *(F.col(c).alias(f"other_{c}") for c in ("doc", "away", "class", "sketch")))
+    open_ = labelled.join(largest, "band").join(copies.select("doc", "bands", "sketch"), "doc")
+    open_ = staged(open_.select("band", "doc", "away", "class", "bands", "sketch", (F.col("class") == F.col("largest")).alias("main")), "open-groups")
+    few = open_.filter("not main").select(*(F.col(c).alias(f"other_{c}") for c in ("band", "doc", "away", "class", "bands", "sketch")))
     apart = (F.col("class") != F.col("other_class")) & (F.col("main") | (F.col("doc") < F.col("other_doc")))
     apart &= F.abs(F.col("away") - F.col("other_away")) <= 1 - LIMIT
     alike = F.size(F.array_intersect("sketch", "other_sketch")) >= MIN_COMMON
-    across = open_.join(few, (open_["band"] == few["band"]) & apart & alike)
+    once = F.array_min(F.array_intersect("bands", "other_bands")) == F.col("band")  # not again in each band that the pair shares
+    across = open_.join(few, (F.col("band") == F.col("other_band")) & apart & alike & once)
     pair = [F.least("doc", "other_doc").alias("a"), F.greatest("doc", "other_doc").alias("b")]
-    across = staged(across.select(*pair).distinct().join(links, ["a", "b"], "left_anti"), "pairs")
+    across = staged(across.select(*pair).join(links, ["a", "b"], "left_anti"), "pairs")
     more = staged(compared(docs, across).filter(F.col("similarity") >= LIMIT).select("a", "b"), "links")
     if not more.isEmpty():
         classes = staged(connected_components(links.union(more), "a", "b"), "classes")
