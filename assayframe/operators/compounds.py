@@ -10,7 +10,9 @@ never fire on invalid records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayframe.functions import columns as C
@@ -79,19 +81,24 @@ def structure_keys(records: DataFrame) -> DataFrame:
     )
 
 
-def compound_records(records: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Valid records with id, fold, block and structure key (and their source)."""
+def compound_records(records: DataFrame, manifest: DataFrame, key_of: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Valid records with id, fold, block, structure key, source and the ``labels`` that they carry.
+
+    ``key_of`` makes the key from the block column in place of the built-in structure key.
+    """
     valid = with_manifest(R.valid_records(records), manifest).select(
-        "record_key", "source", "mol_id", "fold", "mol_file"
+        "record_key", "source", "mol_id", "fold", "mol_file", label_entries(F.col("properties")).alias("labels")
     )
+    key = F.col("molecule.structure_key") if key_of is None else key_of(F.col("mol_file"))
     return with_molecule(valid).select(
         "record_key",
         "source",
         "mol_id",
-        C.required(F.col("molecule.structure_key"), "null structure key").alias("structure_key"),
+        C.required(key, "null structure key").alias("structure_key"),
         "mol_file",
         "fold",
         "molecule",
+        "labels",
     )
 
 
@@ -109,16 +116,18 @@ def is_label_name(name) -> F.Column:
     return cond
 
 
+def label_entries(properties: Column) -> Column:
+    """The ``NR-``/``SR-`` properties as an array of assay_id and integer activity."""
+    entries = F.map_entries(F.map_filter(properties, lambda k, v: is_label_name(k)))
+    return F.transform(
+        entries, lambda e: F.struct(e["key"].alias("assay_id"), C.strict_int(e["value"], "label value").alias("activity"))
+    )
+
+
 def extract_record_labels(records: DataFrame, manifest: DataFrame) -> DataFrame:
     """Assay outcomes carried as ``NR-``/``SR-`` properties of valid records."""
     valid = with_manifest(R.valid_records(records), manifest)
-    labels = valid.select(
-        "mol_id",
-        F.explode(F.map_filter(F.col("properties"), lambda k, v: is_label_name(k))).alias("assay_id", "value"),
-    )
-    return labels.select(
-        "mol_id", "assay_id", C.strict_int(F.col("value"), "label value").alias("activity")
-    )
+    return valid.select("mol_id", F.inline(label_entries(F.col("properties"))))
 
 
 # -- wide label sheet --------------------------------------------------------

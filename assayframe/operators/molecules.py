@@ -9,9 +9,11 @@ row per valid record, no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayframe.functions import ctab
+from assayframe.functions.molgraph import molecule_summary
 from assayframe.operators import compounds as CP
 from assayframe.operators import records as R
 
@@ -22,6 +24,14 @@ def molecule_facts(records: DataFrame) -> DataFrame:
     return CP.with_molecule(valid)
 
 
+def block_formula(block: Column) -> Column:
+    """Hill formula of a connection-table block, usable as a structure's identity."""
+    lines = F.split(block, "\n", -1)
+    atoms, bonds = ctab.atoms(lines), ctab.bonds(lines)
+    fields = [atoms[c] for c in ("symbol", "charge", "isotope")] + [bonds[c] for c in ("a", "b", "order")]
+    return molecule_summary(*fields)["formula"]
+
+
 def fragment_counts(records: DataFrame) -> DataFrame:
     """Heavy atoms, heavy-atom bonds, fragments and largest fragment per valid record."""
     return molecule_facts(records).select(

@@ -7,7 +7,7 @@ the (small) partial results.  None of them sorts or collects raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayframe.functions import columns as C
@@ -167,7 +167,8 @@ def sheet_line_quality(label_rows: DataFrame) -> DataFrame:
         .when(all_null, F.lit("all_null"))
         .otherwise(F.lit("ok"))
     )
-    dup = F.count(F.lit(1)).over(Window.partitionBy("line")) > 1
-    return lines.select(
+    repeated = label_rows.groupBy(F.sha2("line", 256).alias("text")).count().where("count > 1").select("text", F.lit(True).alias("again"))
+    dup = F.coalesce("again", F.lit(False))
+    return lines.join(repeated, F.sha2("line", 256) == F.col("text"), "left").select(
         "line_no", F.size("raw_fields").cast("int").alias("n_fields"), status.alias("status"), dup.alias("duplicate")
     )

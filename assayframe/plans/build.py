@@ -44,11 +44,22 @@ def staged_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     run the structure-key UDF and the record parse a single time.
     """
     records, label_rows, manifest = inputs(spark, root)
-    compound_rows = CP.compound_records(records, manifest).select(
-        "record_key", "source", *CP.COMPOUND_COLUMNS, F.col("molecule.n_heavy").alias("n_heavy")
+    parsed = TB.materialize(sized_compounds(records, manifest, "labels"))
+    sheet = TB.materialize(CP.melt_label_sheet(label_rows))
+    carried = parsed.select("mol_id", F.inline("labels"), F.lit("record").alias("origin"))
+    return parsed.drop("labels"), carried.unionByName(sheet.withColumn("origin", F.lit("sheet")))
+
+
+def sized_compounds(records: DataFrame, manifest: DataFrame, *more: str) -> DataFrame:
+    """Compounds rows with key, source and heavy-atom count."""
+    return CP.compound_records(records, manifest).select(
+        "record_key", "source", *CP.COMPOUND_COLUMNS, F.col("molecule.n_heavy").alias("n_heavy"), *more
     )
-    assays = CP.assembled_assays(records, label_rows, manifest, with_origin=True)
-    return TB.materialize(compound_rows), TB.materialize(assays)
+
+
+def _compounds_alone(spark: SparkSession, root: str) -> DataFrame:
+    records, _, manifest = inputs(spark, root)
+    return TB.materialize(sized_compounds(records, manifest))
 
 
 def compounds_and_assays(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -167,8 +178,15 @@ def consolidate(spark: SparkSession, root: str) -> DataFrame:
     """Run ingest then consolidate into fresh folders; return the flattened table."""
     records, label_rows, manifest = inputs(spark, root)
     out = TB.scratch_dir(spark, "consolidate")
-    J.ingest(spark, records, label_rows, manifest, out)
-    J.consolidate(spark, out, out)
+    J.ingest_and_consolidate(spark, records, label_rows, manifest, out)
+    return TB.read_table(spark, out, "flattened")
+
+
+def consolidate_by_own_key(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidate with the molecular formula as identity, so isomers share one row."""
+    records, label_rows, manifest = inputs(spark, root)
+    out = TB.scratch_dir(spark, "by-formula")
+    J.ingest_and_consolidate(spark, records, label_rows, manifest, out, key_of=MO.block_formula)
     return TB.read_table(spark, out, "flattened")
 
 
@@ -325,18 +343,15 @@ def assay_coactivity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def structure_size_profile(spark: SparkSession, root: str) -> DataFrame:
-    compound_rows, _ = staged_tables(spark, root)
-    return LR.structure_size_profile(compound_rows)
+    return LR.structure_size_profile(_compounds_alone(spark, root))
 
 
 def approx_distinct_structures(spark: SparkSession, root: str) -> DataFrame:
-    compound_rows, _ = staged_tables(spark, root)
-    return LR.approx_distinct_structures(compound_rows)
+    return LR.approx_distinct_structures(_compounds_alone(spark, root))
 
 
 def approx_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    compound_rows, _ = staged_tables(spark, root)
-    return LR.approx_size_quantiles(compound_rows)
+    return LR.approx_size_quantiles(_compounds_alone(spark, root))
 
 
 def feature_vocabulary(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,9 @@ partial output; otherwise an existing output fails the job up front.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayframe.operators import compounds as CP
@@ -19,9 +21,10 @@ from assayframe.operators import features as FT
 from assayframe.operators import records as R
 from assayframe.operators import schemas as SC
 from assayframe.sources import archives as AR
+from assayframe.sources import structure_files as SF
 from assayframe.sources import tables as TB
 
-INGEST_OUTPUTS = ("compounds", "assays")
+INGEST_OUTPUTS = ("compounds", "assays", "quarantine")
 CONSOLIDATE_OUTPUTS = ("compound_ids", "assay_ids", "flattened")
 
 
@@ -53,25 +56,28 @@ def check_sources(records: DataFrame, manifest: DataFrame, require_all: bool = T
     problem sources (at most the number of distinct sources) reach the
     driver.
     """
-    missing_rows = (F.col("n_rows") == 0) if require_all else F.lit(False)
-    bad = (
-        source_inventory(records, manifest)
-        .where(~F.col("in_manifest") | missing_rows)
-        .select("source", "in_manifest")
-        .limit(100)
-        .collect()
-    )
-    if bad:
-        unknown = sorted(r["source"] for r in bad if not r["in_manifest"])
-        missing = sorted(r["source"] for r in bad if r["in_manifest"])
-        raise SourceMismatch(f"sources not in manifest: {unknown}; manifest sources without records: {missing}")
-
-
-def build_ingest_tables(records: DataFrame, label_rows: DataFrame, manifest: DataFrame) -> dict[str, DataFrame]:
-    """compounds and assays, computed and checkpointed (errors surface here)."""
+    delivered, known = records.select("source").distinct(), manifest.select("source").distinct()
+    bad = delivered.join(known, "source", "left_anti").withColumn("in_manifest", F.lit(False))
+    if require_all:
+        bad = bad.union(known.join(delivered, "source", "left_anti").withColumn("in_manifest", F.lit(True)))
+    bad = TB.materialize(bad)
+    n = bad.count()
+    if n:
+        named = bad.limit(100).collect()
+        unknown = sorted(r["source"] for r in named if not r["in_manifest"])
+        missing = sorted(r["source"] for r in named if r["in_manifest"])
+        raise SourceMismatch(f"{n} sources disagree; not in manifest: {unknown}; manifest sources without records: {missing}")
+
+
+def build_ingest_tables(
+    records: DataFrame, label_rows: DataFrame, manifest: DataFrame, key_of: Callable[[Column], Column] | None = None
+) -> dict[str, DataFrame]:
+    """compounds and assays from one parse of the records, checkpointed (errors surface here)."""
+    parsed = TB.materialize(CP.compound_records(records, manifest, key_of).select(*CP.COMPOUND_COLUMNS, "labels"))
+    sheet = TB.materialize(CP.melt_label_sheet(label_rows))
     return {
-        "compounds": TB.materialize(CP.extract_compounds(records, manifest)),
-        "assays": TB.materialize(CP.assembled_assays(records, label_rows, manifest)),
+        "compounds": parsed.select(*CP.COMPOUND_COLUMNS),
+        "assays": parsed.select("mol_id", F.inline("labels")).unionByName(sheet),
     }
 
 
@@ -82,12 +88,19 @@ def ingest(
     manifest: DataFrame,
     output_dir: str,
     mode: str = "errorifexists",
+    key_of: Callable[[Column], Column] | None = None,
 ) -> dict[str, str]:
-    """Records and label sheet to the compounds and assays tables under ``output_dir``."""
+    """Records and label sheet to the compounds and assays tables under ``output_dir``.
+
+    Invalid records go to the quarantine table with their reason.  ``key_of`` makes
+    the structure key from the block column in place of the built-in one; a null key
+    fails the job before any write.
+    """
     TB.check_targets(spark, output_dir, INGEST_OUTPUTS, mode)
     check_sources(records, manifest)
-    tables = build_ingest_tables(records, label_rows, manifest)
+    tables = build_ingest_tables(records, label_rows, manifest, key_of)
     SC.check_conformance(spark, tables)
+    tables["quarantine"] = R.quarantined_records(records)
     return {name: TB.write_table(df, output_dir, name, mode) for name, df in tables.items()}
 
 
@@ -112,6 +125,34 @@ def consolidate(
     return {name: TB.write_table(df, output_dir, name, mode) for name, df in tables.items()}
 
 
+def check_all_targets(spark: SparkSession, output_dir: str, feature_type: str, mode: str) -> None:
+    """Check the targets of ingest, consolidate and features together, before any is written."""
+    TB.check_targets(spark, output_dir, (*INGEST_OUTPUTS, *CONSOLIDATE_OUTPUTS, f"features_{feature_type}"), mode)
+
+
+def ingest_and_consolidate(
+    spark: SparkSession,
+    records: DataFrame,
+    label_rows: DataFrame,
+    manifest: DataFrame,
+    output_dir: str,
+    mode: str = "errorifexists",
+    key_of: Callable[[Column], Column] | None = None,
+) -> dict[str, str]:
+    """Both jobs into one folder; the targets of both are checked before the first write."""
+    TB.check_targets(spark, output_dir, INGEST_OUTPUTS + CONSOLIDATE_OUTPUTS, mode)
+    written = ingest(spark, records, label_rows, manifest, output_dir, mode, key_of)
+    return written | consolidate(spark, output_dir, output_dir, mode)
+
+
+def ingest_files(spark: SparkSession, folder: str, manifest: DataFrame, output_dir: str, mode: str = "errorifexists") -> dict[str, str]:
+    """Ingest a folder of structure-data files and one label sheet file, checked against the manifest first."""
+    TB.check_targets(spark, output_dir, INGEST_OUTPUTS, mode)
+    sheet = SF.check_delivery(spark, folder, manifest)
+    records = TB.materialize(SF.read_structure_files(spark, f"{folder.rstrip('/')}/*{SF.STRUCTURE_SUFFIX}"))
+    return ingest(spark, records, SF.read_label_lines(spark, sheet), manifest, output_dir, mode)
+
+
 def feature_job(
     spark: SparkSession,
     input_dir: str,
@@ -143,13 +184,14 @@ def archives_to_features(
     the ``.sdf`` members of the archives; a member name that is not a
     manifest source fails the job before any write.
     """
-    names = INGEST_OUTPUTS + CONSOLIDATE_OUTPUTS + (f"features_{feature_type}",)
-    TB.check_targets(spark, output_dir, names, mode)
+    check_all_targets(spark, output_dir, feature_type, mode)
     records = TB.materialize(AR.archive_records(archives))
-    check_sources(records, manifest, require_all=False)
+    members = AR.archive_inventory(archives, manifest).select("member", F.element_at(F.split("member", "/"), -1).alias("source"))
+    check_sources(members.where(F.col("member").endswith(AR.SDF_SUFFIX)), manifest, require_all=False)
     out = {}
     ingested = build_ingest_tables(records, label_rows, manifest)
     SC.check_conformance(spark, ingested)
+    ingested["quarantine"] = R.quarantined_records(records)
     for name, df in ingested.items():
         out[name] = TB.write_table(df, output_dir, name, mode)
     compounds = TB.read_table(spark, output_dir, "compounds")
