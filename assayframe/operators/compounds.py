@@ -84,7 +84,8 @@ def structure_keys(records: DataFrame) -> DataFrame:
 def compound_records(records: DataFrame, manifest: DataFrame, key_of: Callable[[Column], Column] | None = None) -> DataFrame:
     """Valid records with id, fold, block, structure key, source and the ``labels`` that they carry.
 
-    ``key_of`` makes the key from the block column in place of the built-in structure key.
+    ``key_of`` makes the key from the block column in place of the built-in structure key;
+    its expression may use the parsed ``atoms``, ``bonds`` and ``molecule`` as well.
     """
     valid = with_manifest(R.valid_records(records), manifest).select(
         "record_key", "source", "mol_id", "fold", "mol_file", label_entries(F.col("properties")).alias("labels")

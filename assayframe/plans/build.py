@@ -186,7 +186,7 @@ def consolidate_by_own_key(spark: SparkSession, root: str) -> DataFrame:
     """Consolidate with the molecular formula as identity, so isomers share one row."""
     records, label_rows, manifest = inputs(spark, root)
     out = TB.scratch_dir(spark, "by-formula")
-    J.ingest_and_consolidate(spark, records, label_rows, manifest, out, key_of=MO.block_formula)
+    J.ingest_and_consolidate(spark, records, label_rows, manifest, out, key_of=lambda block: F.col("molecule.formula"))
     return TB.read_table(spark, out, "flattened")
 
 

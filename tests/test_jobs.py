@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from assayframe.operators import consolidate as CS
 from assayframe.operators import schemas as SC
@@ -96,3 +97,13 @@ def test_merge_equals_full_consolidation(spark):
         return sorted((r["structure_key"], tuple(r["mol_file"]), tuple(sorted(r["labels"].items())), tuple(r["fold"])) for r in df.collect())
 
     assert rows(merged["flattened"]) == rows(expected)
+
+
+def test_own_key_replaces_the_structure_key(spark, tmp_path):
+    records, sheet, manifest = inputs(spark)
+    J.ingest_and_consolidate(spark, records, sheet, manifest, str(tmp_path / "formula"), key_of=lambda block: F.col("molecule.formula"))
+    keys = {r["structure_key"] for r in spark.read.parquet(f"{tmp_path}/formula/flattened.parquet").collect()}
+    assert keys == {"C2H6O", "CH5N"}
+    with pytest.raises(Exception, match="null structure key"):
+        J.ingest(spark, records, sheet, manifest, str(tmp_path / "null"), key_of=lambda block: F.lit(None).cast("string"))
+    assert not (tmp_path / "null").exists()
