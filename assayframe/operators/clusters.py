@@ -1,17 +1,8 @@
 """Connected clusters of record ids and structures linked through shared ids.
 
-The graph is bipartite: one node per distinct ``mol_id``, one per distinct
-``structure_key``, one edge per distinct pair.  Components are found by
-alternating minimum-label propagation, as plain DataFrame aggregations:
-each structure takes the smallest label of its ids, then each id the
-smallest label of its structures.  Every step is a ``groupBy`` with a
-map-side partial ``min``, so a structure linked to a large share of all
-ids (a vehicle control) is reduced per partition before the shuffle.
-
-Labels are checkpointed every round, so lineage stays one round deep and
-a lost executor recomputes at most one round.  Only the number of
-changed labels reaches the driver.  The number of rounds is bounded by
-the diameter of the largest component.
+Each id is linked to the smallest id of every structure that it names, so a
+structure with many ids (a vehicle control) adds one link per id.  The clusters
+are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -19,59 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayframe.operators.components import connected_components
 from assayframe.sources import tables as TB
 
-# Safety bound on propagation rounds; a component longer than this fails
-# the job instead of returning a wrong clustering.
-MAX_ROUNDS = 200
-
-
-def _structure_labels(edges: DataFrame, id_labels: DataFrame) -> DataFrame:
-    return (
-        edges.join(id_labels, "mol_id", "inner")
-        .groupBy("structure_key")
-        .agg(F.min("label").alias("label"))
-    )
-
-
-def _id_labels(edges: DataFrame, structure_labels: DataFrame) -> DataFrame:
-    return (
-        edges.join(structure_labels, "structure_key", "inner")
-        .groupBy("mol_id")
-        .agg(F.min("label").alias("label"))
-    )
-
 
-def id_structure_clusters(compound_ids: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def id_structure_clusters(compound_ids: DataFrame) -> DataFrame:
     """One row per mol_id: its cluster (smallest mol_id of the component) and sizes.
 
     ``compound_ids`` holds (mol_id, structure_key) pairs; repeats are removed.
     """
-    edges = TB.materialize(compound_ids.select("mol_id", "structure_key").distinct())
-    labels = TB.materialize(edges.select("mol_id", F.col("mol_id").alias("label")).distinct())
-    for _ in range(max_rounds):
-        nxt = TB.materialize(_id_labels(edges, _structure_labels(edges, labels)))
-        changed = (
-            nxt.alias("n")
-            .join(labels.alias("o"), "mol_id", "inner")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"id clusters did not converge within {max_rounds} rounds")
-    structures = _structure_labels(edges, labels)
-    sizes = (
-        labels.groupBy("label")
-        .agg(F.count(F.lit(1)).alias("n_ids"))
-        .join(structures.groupBy("label").agg(F.count(F.lit(1)).alias("n_structures")), "label", "inner")
-    )
-    return labels.join(sizes, "label", "inner").select(
-        "mol_id",
-        F.col("label").alias("cluster"),
-        F.col("n_ids").cast("long").alias("n_ids"),
-        F.col("n_structures").cast("long").alias("n_structures"),
-    )
+    pairs = TB.materialize(compound_ids.select("mol_id", "structure_key").distinct())
+    structures = TB.materialize(pairs.groupBy("structure_key").agg(F.min("mol_id").alias("first_id")))
+    links = pairs.join(structures, "structure_key").where("mol_id != first_id")
+    components = connected_components(links, "mol_id", "first_id")
+    ids = pairs.select("mol_id").distinct().join(components, F.col("mol_id") == F.col("node"), "left")
+    ids = TB.materialize(ids.select("mol_id", F.coalesce("component", "mol_id").alias("cluster")))
+    n_ids = ids.groupBy("cluster").agg(F.count("*").alias("n_ids"))
+    placed = structures.join(ids, F.col("first_id") == F.col("mol_id"))
+    n_structures = placed.groupBy("cluster").agg(F.count("*").alias("n_structures"))
+    return ids.join(n_ids, "cluster").join(n_structures, "cluster").select("mol_id", "cluster", "n_ids", "n_structures")

@@ -21,24 +21,22 @@ from assayframe.operators import consolidate as CS
 def label_conflicts(compounds: DataFrame, assays: DataFrame) -> DataFrame:
     """(structure, assay, activity) rows of structure-assay pairs with two or more values."""
     counts = CS.merged_label_counts(compounds, assays)
-    per_value = counts.groupBy("structure_key", "assay_id", "activity").agg(
+    spans = counts.groupBy("structure_key", "assay_id").agg(F.min("activity").alias("least"), F.max("activity").alias("most"))
+    disputed = counts.join(spans.where("least != most"), ["structure_key", "assay_id"], "left_semi")
+    return disputed.groupBy("structure_key", "assay_id", "activity").agg(
         F.sum("n_rows").cast("long").alias("n_rows"), C.sorted_distinct("mol_id").alias("mol_ids")
     )
-    n_values = F.count(F.lit(1)).over(Window.partitionBy("structure_key", "assay_id"))
-    return per_value.withColumn("_n", n_values).where(F.col("_n") > 1).drop("_n")
 
 
 def fold_overlap(compounds: DataFrame) -> DataFrame:
     """Structures whose compounds rows fall in two or more folds."""
-    per_id = compounds.groupBy("structure_key", "mol_id", "fold").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_id.groupBy("structure_key")
-        .agg(
-            C.sorted_distinct("fold").alias("folds"),
-            F.sum("n").cast("long").alias("n_records"),
-            C.sorted_distinct("mol_id").alias("mol_ids"),
-        )
-        .where(F.size("folds") >= 2)
+    spans = compounds.groupBy("structure_key").agg(F.min("fold").alias("least"), F.max("fold").alias("most"))
+    shared = compounds.join(spans.where("least != most"), "structure_key", "left_semi")
+    per_id = shared.groupBy("structure_key", "mol_id", "fold").agg(F.count(F.lit(1)).alias("n"))
+    return per_id.groupBy("structure_key").agg(
+        C.sorted_distinct("fold").alias("folds"),
+        F.sum("n").cast("long").alias("n_records"),
+        C.sorted_distinct("mol_id").alias("mol_ids"),
     )
 
 

@@ -14,8 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-INPUT_TABLES = ("sdf_records", "label_rows", "source_manifest", "sdf_archives")
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -84,8 +82,9 @@ def write_table(df: DataFrame, output_dir: str, name: str, mode: str = "errorife
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local run), a fresh temporary folder
-    is set as the checkpoint folder and used.
+    When a local session names none, a fresh temporary folder is set as the
+    checkpoint folder and used; on a cluster, where executors could not see
+    such a folder, that is an error.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -93,6 +92,8 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(current)
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="assayframe-")
     sc.setCheckpointDir(local)
     return local
@@ -109,15 +110,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 __all__ = [
-    "INPUT_TABLES",
     "check_targets",
-    "local_path",
     "materialize",
     "path_exists",
     "read_raw",

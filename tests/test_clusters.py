@@ -37,7 +37,8 @@ def test_clusters_match_union_find(spark):
     pairs = [(f"m{i:02d}", f"s{i}") for i in range(12)] + [(f"m{i + 1:02d}", f"s{i}") for i in range(11)]
     pairs += [(f"v{i}", "vehicle") for i in range(30)]
     pairs += [(f"r{rng.randrange(20)}", f"t{rng.randrange(15)}") for _ in range(40)]
-    pairs += pairs[:5]
+    pairs += [(f"z{i + k:03d}", f"z{i}") for i in range(250) for k in (0, 1)]  # a chain of 251 ids
+    pairs += [("alone", "single")] + pairs[:5]
     df = spark.createDataFrame(pairs, "mol_id string, structure_key string")
     got = {r["mol_id"]: (r["cluster"], r["n_ids"], r["n_structures"]) for r in CL.id_structure_clusters(df).collect()}
     assert got == union_find(pairs)
