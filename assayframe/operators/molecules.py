@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayframe.functions.molgraph import identity_keys
 from assayframe.operators import compounds as CP
 from assayframe.operators import records as R
 
@@ -22,6 +23,29 @@ def molecule_facts(records: DataFrame) -> DataFrame:
     return CP.with_molecule(valid)
 
 
+def compare_pairs(pairs: DataFrame) -> DataFrame:
+    """How the two records of each proposed pair relate, and whether they share a structure key.
+
+    ``relation`` is ``invalid`` (either record), ``same``, ``bond_orders`` (one structure, its
+    double bonds drawn elsewhere), ``hydrogens`` (hydrogens moved between atoms) or ``different``.
+    """
+    sides = F.inline(F.array(*[F.struct(F.lit(s).alias("source"), F.col(f"record_{s}").alias("record")) for s in "ab"]))
+    valid = R.valid_records(pairs.select(F.col("pair_key").alias("record_key"), sides)).select("record_key", "source", "mol_file")
+    parsed = R.molecule_columns(valid)
+    fields = [f"atoms.{c}" for c in ("symbol", "charge", "isotope")] + [f"bonds.{c}" for c in ("a", "b", "order")]
+    keyed = parsed.select("record_key", "source", identity_keys(*fields).alias("keys"))
+    side = lambda s: F.max(F.when(F.col("source") == s, F.col("keys"))).alias(s)
+    both = pairs.select("pair_key").join(keyed.groupBy(F.col("record_key").alias("pair_key")).agg(side("a"), side("b")), "pair_key", "left")
+    relation = (
+        F.when(F.col("a").isNull() | F.col("b").isNull(), "invalid")
+        .when(F.col("a.drawn") == F.col("b.drawn"), "same")
+        .when(F.col("a.structure") == F.col("b.structure"), "bond_orders")
+        .when(F.col("a.skeleton") == F.col("b.skeleton"), "hydrogens")
+        .otherwise("different")
+    )
+    return both.select("pair_key", (F.col("a.structure") == F.col("b.structure")).alias("same_key"), relation.alias("relation"))
+
+
 def fragment_counts(records: DataFrame) -> DataFrame:
     """Heavy atoms, heavy-atom bonds, fragments and largest fragment per valid record."""
     return molecule_facts(records).select(

@@ -376,6 +376,11 @@ def ring_counts(spark: SparkSession, root: str) -> DataFrame:
     return MO.ring_counts(_records(spark, root))
 
 
+def structure_key_parity(spark: SparkSession, root: str) -> DataFrame:
+    """Registry pairs: whether the structure key agrees that both records are one substance."""
+    return MO.compare_pairs(TB.read_raw(spark, root, "registry_pairs"))
+
+
 def charge_isotope_records(spark: SparkSession, root: str) -> DataFrame:
     return MO.charge_isotope_records(_records(spark, root))
 

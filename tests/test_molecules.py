@@ -64,3 +64,15 @@ def test_ring_and_formula(spark):
     assert facts["formula"] == "C6H6"
     rings = MO.ring_counts(df).first().asDict()
     assert rings["rings"] == 1 and rings["n_double"] == 3 and rings["n_single"] == 3
+
+
+def test_pairs_of_one_substance(spark):
+    ring = lambda first: (["C"] * 5 + ["N", "C"], [(i + 1, (i + 1) % 6 + 1, 1 + (i + first) % 2) for i in range(6)] + [(1, 7, 1)])
+    ketone, enol = (["C", "C", "O"], [(1, 2, 1), (2, 3, 2)]), (["C", "C", "O"], [(1, 2, 2), (2, 3, 1)])
+    pairs = [(ETHANOL, ETHANOL_REORDERED), (ring(0), ring(1)), (ketone, enol), (ETHANOL, METHYLAMINE)]
+    rows = [(i, record("a", *a), record("b", *b)) for i, (a, b) in enumerate(pairs)]
+    rows.append((4, record("a", *ETHANOL), record("b", *ETHANOL, end="M  EDN")))
+    out = MO.compare_pairs(spark.createDataFrame(rows, "pair_key long, record_a string, record_b string")).orderBy("pair_key").collect()
+    assert [(r["same_key"], r["relation"]) for r in out] == [
+        (True, "same"), (True, "bond_orders"), (False, "hydrogens"), (False, "different"), (None, "invalid")
+    ]
