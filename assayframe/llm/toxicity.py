@@ -1,18 +1,19 @@
 """Toxicity by a vote of the nearest labelled examples.
 
-The vectors are TF-IDF weights of the terms that speak for toxicity: words, and
-beginnings of words (which stand for their inflected forms), found in significantly
-more contexts of toxic than of other examples.  A context is
+The vectors are TF-IDF weights of all words.  Terms that speak for toxicity weigh
+more: words, and beginnings of words (which stand for their inflected forms), found
+in significantly more contexts of toxic than of other examples.  A context is
 counted once however many copies of a text repeat it.  Examples with equal vectors
-are one entry of an inverted index, whose postings are cut into blocks that know
-their largest weight.  A search visits blocks in order of what they can reach at
-most and stops when no other block can hold a nearer example, so the neighbours
-are exact.  They vote by distance, and a logistic curve fitted on left-out votes
-turns the vote into a probability.
+are one entry of an inverted index.  A search adds up all postings of a text's
+words, so the neighbours are exact.  They vote by distance, and a logistic curve
+fitted on left-out votes turns the vote into a probability.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -32,7 +33,9 @@ STEMS = (5, 7)
 MIN_RATIO = 37.0
 #: Share of a term's contexts that have to be toxic.
 MIN_SHARE = 0.7
-NEIGHBOURS, BLOCK = 15, 64
+#: Weight that a telling term has besides its weight as a word.
+EMPHASIS = 100.0
+NEIGHBOURS = 15
 TOXIC_FROM = 0.7
 
 
@@ -54,69 +57,76 @@ def telling_terms(sample: DataFrame) -> list[str]:
 
 
 class Terms:
-    """Counts of the chosen terms in texts.
+    """Counts of terms in texts.
 
-    All other words together are one more term, the last; it is counted in powers of 2.
+    The telling terms come first.  The next term, ``size``, is the length of a text that
+    has any of them, counted in powers of 2.  Then come the words of the examples, given by
+    their hashes.  The last number, ``other``, stands for each word that no example has.
     """
 
-    def __init__(self, terms: list[str]) -> None:
-        self.size = len(terms)
-        self.stems = sorted({len(t.encode()) for t in terms if len(t) in STEMS})
-        hashes = np.concatenate([np.zeros(0, np.uint64), *(part[2] for part in hashed_tokens(pa.array(terms, pa.string())))])
+    def __init__(self, telling: list[str], words: np.ndarray) -> None:
+        self.size = len(telling)
+        self.stems = sorted({len(t.encode()) for t in telling if len(t) in STEMS})
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(part[2] for part in hashed_tokens(pa.array(telling, pa.string())))])
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
+        self.words = np.sort(words)
+        self.other = self.size + 1 + len(words)
 
     def counts(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text the numbers of the terms that it has, and how often."""
         none = np.zeros(0, np.int64)
         found = [(none, none)] * len(texts)
-        if not self.size:
-            return found
         for row, places, words, beginnings in hashed_tokens(texts, stems=self.stems):
-            rows, terms = [], []
-            for k, tokens in enumerate([words, *beginnings]):
+            lengths = np.diff(places)
+            distinct, which = np.unique(words, return_inverse=True)
+            numbers = self.other + np.arange(len(distinct))
+            at = np.searchsorted(self.words, distinct)
+            known = np.flatnonzero(np.append(self.words, np.uint64(0))[at] == distinct)
+            known = known[at[known] < len(self.words)]
+            numbers[known] = self.size + 1 + at[known]
+            span = self.other + len(distinct)
+            rows = np.repeat(np.arange(len(lengths)), lengths)
+            keys = [rows * span + numbers[which]]
+            for k, tokens in enumerate([words, *beginnings] if self.size else []):
                 at = np.minimum(np.searchsorted(self.hashes, tokens), self.size - 1)
                 hit = self.hashes[at] == tokens
                 if k:  # a word that is no longer than its beginning was counted before
                     hit &= tokens != words
-                hits = np.flatnonzero(hit)
-                rows.append(np.searchsorted(places, hits, "right") - 1)
-                terms.append(self.order[at[hits]])
-            keys, counts = np.unique(np.concatenate(rows) * self.size + np.concatenate(terms), return_counts=True)
-            starts = np.flatnonzero(np.diff(keys // self.size, prepend=-1))
+                keys += [rows[hit] * span + self.order[at[hit]], np.unique(rows[hit]) * span + self.size]
+            keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+            rows, terms = np.divmod(keys, span)
+            for k in np.flatnonzero(terms == self.size):
+                counts[k] = 1 << int(lengths[rows[k]]).bit_length()
+            terms = np.minimum(terms, self.other)
+            starts = np.flatnonzero(np.diff(rows, prepend=-1))
             for a, b in zip(starts, [*starts[1:], len(keys)]):
-                r = keys[a] // self.size
-                rest = 1 << int(places[r + 1] - places[r]).bit_length()
-                found[row + r] = np.append(keys[a:b] % self.size, self.size), np.append(counts[a:b], rest)
+                found[row + rows[a]] = terms[a:b], counts[a:b]
         return found
 
 
 class Examples:
-    """Labelled vectors in a block-max inverted index, and the calibrated vote of the nearest."""
+    """Labelled vectors in an inverted index, and the calibrated vote of the nearest."""
 
     def __init__(self, found: list, labels: np.ndarray, ids: np.ndarray, idf: np.ndarray) -> None:
         self.idf = idf
         groups: dict[bytes, list] = {}
         for (terms, counts), label, i in zip(found, labels, ids):
-            group = groups.setdefault(terms.tobytes() + counts.tobytes(), [terms, counts, 0, 0, i])
+            group = groups.setdefault(blake2b(terms.tobytes() + counts.tobytes(), digest_size=16).digest(), [terms, counts, 0, 0, i])
             group[2:] = group[2] + 1, group[3] + label, min(group[4], i)
-        entries = sorted(groups.values(), key=lambda g: (tuple(g[0]), tuple(g[1])))
+        entries = sorted(groups.values(), key=lambda g: g[4])
         without = [g for g in entries if not len(g[0])]
         rate = labels.mean() if len(labels) else 0.5
         self.base = (sum(g[3] for g in without) + rate) / (sum(g[2] for g in without) + 1)
         entries = [g for g in entries if len(g[0])]
         self.size, self.toxic, self.ids = (np.array([g[k] for g in entries]) for k in (2, 3, 4))
-        blocks = -(-len(entries) // BLOCK)
         vectors = [self.weights(g[0], g[1]) for g in entries]
-        rows = np.repeat(np.arange(len(entries)), [len(g[0]) for g in entries])
+        rows = np.repeat(np.arange(len(entries), dtype=np.int32), [len(g[0]) for g in entries])
         terms = np.concatenate([g[0] for g in entries]) if entries else np.zeros(0, np.int64)
         weights = np.concatenate(vectors) if entries else np.zeros(0)
         order = np.lexsort((rows, terms))
-        self.rows, self.values, cells = rows[order], weights[order], terms[order] * blocks + rows[order] // BLOCK
-        self.peaks = np.zeros(len(idf) * blocks)
-        np.maximum.at(self.peaks, cells, self.values)
-        self.peaks = self.peaks.reshape(len(idf), blocks)
-        self.starts = np.searchsorted(cells, np.arange(len(idf) * blocks + 1))
+        self.rows, self.values = rows[order], weights[order]
+        self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
         self.known: dict[bytes, tuple] = {}
         self.curve = self._calibrated(entries)
 
@@ -126,26 +136,19 @@ class Examples:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, own: int = -1) -> list[tuple[float, int]]:
         """Cosine and entry of the nearest examples; all that tie with the last of ``NEIGHBOURS`` are there."""
-        reach = weights @ self.peaks[terms]
-        found: list[tuple[float, int]] = []
-        least = 0.0
-        for block in np.argsort(-reach, kind="stable"):
-            if reach[block] <= 0 or reach[block] < least - 1e-9:
-                break
-            cosines = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                cell = term * self.peaks.shape[1] + block
-                part = slice(self.starts[cell], self.starts[cell + 1])
-                cosines[self.rows[part] - block * BLOCK] += weight * self.values[part]
-            found += [(float(cosines[k]), int(block * BLOCK + k)) for k in np.flatnonzero(cosines)]
-            found.sort(key=lambda x: (-x[0], x[1]))
-            seen = 0
-            for cosine, k in found:
-                seen += self.size[k] - (k == own)
-                if seen >= NEIGHBOURS:
-                    least = cosine
-                    break
-        return [(c, k) for c, k in found if c >= least - 1e-9 and self.size[k] > (k == own)]
+        parts = [slice(a, b) for a, b in zip(self.starts[terms], self.starts[terms + 1])]
+        pulls = np.repeat(weights, self.starts[terms + 1] - self.starts[terms])
+        pulls *= np.concatenate([self.values[p] for p in parts])
+        cosines = np.bincount(np.concatenate([self.rows[p] for p in parts]), pulls, len(self.size))
+        most = min(NEIGHBOURS + 1, len(cosines))  # one of them may be ``own``
+        least = -np.partition(-cosines, most - 1)[most - 1]
+        near = np.flatnonzero((cosines > 0) & (cosines >= least - 1e-9))
+        near = near[np.argsort(-cosines[near], kind="stable")]
+        left = self.size[near] - (near == own)
+        last = np.searchsorted(np.cumsum(left), NEIGHBOURS)
+        if last < len(near):
+            left[cosines[near] < cosines[near[last]] - 1e-9] = 0
+        return [(float(cosines[k]), int(k)) for k in near[left > 0]]
 
     def vote(self, terms: np.ndarray, counts: np.ndarray, own: int = -1, label: int = 0) -> tuple[float, list]:
         """The log odds of toxicity that the neighbours give, and the neighbours.
@@ -153,7 +156,7 @@ class Examples:
         One example of entry ``own``, of the given label, is left out.
         """
         near = self.nearest(terms, self.weights(terms, counts), own)
-        pull = [(1 / (1.1 - cosine), k) for cosine, k in near]
+        pull = [(1 / (1.01 - cosine), k) for cosine, k in near]
         total = sum(w * (self.size[k] - (k == own)) for w, k in pull)
         toxic = sum(w * (self.toxic[k] - label * (k == own)) for w, k in pull)
         share = (toxic + self.base) / (total + 1)
@@ -174,7 +177,7 @@ class Examples:
         return curve
 
     def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list]:
-        """Probability of toxicity and its evidence; without a telling term, the share among such examples."""
+        """Probability of toxicity and its evidence; without a word, the share among such examples."""
         if not len(terms) or not len(self.size):
             return float(self.base), []
         key = terms.tobytes() + counts.tobytes()
@@ -191,22 +194,34 @@ def toxicity_score(docs: DataFrame, labels: DataFrame):
     """Learn from ``labels.toxic`` and return a function from a text column to score and evidence.
 
     Word frequencies come from all of ``docs``, examples from a sample of at most
-    ``MAX_EXAMPLES`` labelled ones.  Without labels every score is 0.5.
+    ``MAX_EXAMPLES`` labelled ones.  A word that no example has weighs as if one text had it.  Without labels every score is 0.5.
     """
     sample = labelled_sample(docs, labels, "toxic", MAX_EXAMPLES)
-    terms = Terms(telling_terms(sample))
-    which = F.arrow_udf(lambda texts: pa.array([t for t, _ in terms.counts(texts)], pa.list_(pa.int64())), "array<bigint>")
-    held = docs.select(F.explode(which("text")).alias("term")).groupBy("term").count().collect()
+    hashes = lambda texts: pa.array([np.unique(w[a:b]).view(np.int64) for _, at, w, _ in hashed_tokens(texts) for a, b in zip(at, at[1:])], pa.list_(pa.int64()))
+    words = sample.select(F.explode(F.arrow_udf(hashes, "array<bigint>")("text")).alias("word")).distinct().toArrow()
+    terms = Terms(telling_terms(sample), words["word"].to_numpy().view(np.uint64))
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.zeros(terms.other + 1, np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                for found, _ in terms.counts(batch.column(0).slice(at, 500)):
+                    rows[found] += 1
+        some = np.flatnonzero(rows)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(rows[some])], ["term", "rows"])
+
+    frequency = np.zeros(terms.other + 1, np.int64)
+    counts = docs.select("text").mapInArrow(held, "term bigint, rows bigint").groupBy("term").agg(F.sum("rows").alias("rows")).toArrow()
+    frequency[counts["term"].to_numpy()] = counts["rows"].to_numpy()
     rows = docs.count()
-    frequency = np.full(terms.size + 1, rows)
-    for r in held:
-        frequency[r["term"]] = r["count"] if r["term"] < terms.size else rows
+    frequency[terms.size], frequency[terms.other] = rows, 1
     idf = np.log((rows + 1) / (frequency + 1)) + 1
+    idf[: terms.size + 1] *= EMPHASIS
 
-    counted = F.arrow_udf(lambda texts: pa.array([np.concatenate(x) for x in terms.counts(texts)], pa.list_(pa.int64())), "array<bigint>")
-    rows = sample.select("doc_id", "label", counted("text").alias("found")).collect()
-    halves = [np.split(np.array(r["found"], np.int64), 2) for r in rows]
-    examples = Examples(halves, np.array([r["label"] for r in rows], np.int64), [r["doc_id"] for r in rows], idf)
+    counted = F.arrow_udf(lambda texts: pa.array([np.concatenate(x).astype(np.int32) for x in terms.counts(texts)], pa.list_(pa.int32())), "array<int>")
+    rows = sample.select("doc_id", "label", counted("text").alias("found")).toArrow()
+    halves = [np.split(found.values.to_numpy(), 2) for found in rows["found"]]
+    examples = Examples(halves, rows["label"].to_numpy().astype(np.int64), rows["doc_id"].to_pylist(), idf)
     kind = "struct<score: double, evidence: array<struct<doc_id: bigint, cosine: double, toxic: double>>>"
     evidence = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.float64())]))
 
@@ -221,7 +236,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1), ``predicted`` and ``evidence`` of every row.
 
     ``evidence`` holds up to three nearest examples: their id, cosine and toxic share.
-    Null and empty texts get the score of a text without telling terms.  Repeated rows
+    Null and empty texts get the score of a text without words.  Repeated rows
     are scored one by one; other columns are ignored.
     """
     scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity_score(docs, labels)("text").alias("found"))

@@ -57,6 +57,18 @@ def test_filters_keep_columns(tables):
         assert kept.columns == docs.columns and 500 < kept.count() < 850
 
 
+def test_copies_of_toxic_texts_without_telling_terms(spark, tables):
+    docs, labels, _ = tables
+    ids = [k for k in range(2000, 2030) if zlib.crc32(str(k).encode()) % 3 != 1][:8]
+    rare = [(k, " ".join(f"rare{k}x{i}" for i in range(30)), 0.0) for k in ids]  # made up; each word is in one labelled text only
+    copies = [(k + 1000, text, 0.0) for k, text, _ in rare]
+    labels = labels.union(spark.createDataFrame([(k, 1, 1) for k in ids], labels.schema))
+    found = toxicity.toxicity(docs.union(spark.createDataFrame(rare + copies, SCHEMA)), labels).filter("doc_id >= 3000").collect()
+    assert len(found) == 8
+    for r in found:
+        assert r["predicted"] == 1 and r["evidence"][0]["doc_id"] == r["doc_id"] - 1000
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(2)
     draw = lambda: (np.sort(rng.choice(12, rng.integers(1, 5), replace=False)), None)
