@@ -5,7 +5,8 @@ in the templates.  A copy of a template puts its matches on one diagonal: the
 match's place in the document minus its place in the template is constant.
 Votes are counted per diagonal; neighbouring diagonals, which an inserted or
 missing word splits, are merged; and a span counts if enough of its template's
-pairs voted for it.  A phrase has to match whole.
+pairs voted for it.  A phrase has to match whole, and so has the name of a
+Creative Commons licence.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ NOTICES = {
     "licensed under the mozilla public license version 2 0": "mpl",
 }
 
+#: From this word on a notice has to match whole: one more word there names another licence.
+NAME_FROM = "cc"
 #: Share of a notice's word pairs that a span must have.
 MIN_COVERAGE = 0.8
 #: Words that may be missing or added inside one copy.
@@ -46,8 +49,10 @@ def template_pairs(spark: SparkSession) -> DataFrame:
     rows = []
     for k, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
         words = text.split()
-        rows += [(k, text in PHRASES, label, len(words), i, *pair) for i, pair in enumerate(zip(words, words[1:]))]
-    kind = "template int, phrase boolean, label string, length int, place int, first string, second string"
+        name = words.index(NAME_FROM) if NAME_FROM in words else len(words)
+        bits = [1 << i if i >= name else 0 for i in range(len(words) - 1)]
+        rows += [(k, text in PHRASES, label, len(words), sum(bits), bits[i], i, *pair) for i, pair in enumerate(zip(words, words[1:]))]
+    kind = "template int, phrase boolean, label string, length int, name int, bit int, place int, first string, second string"
     return spark.createDataFrame(rows, kind).withColumn("pair", F.xxhash64("first", "second"))
 
 
@@ -64,8 +69,8 @@ def license_spans(docs: DataFrame) -> DataFrame:
     votes = (
         pairs.join(template, "pair")
         .filter((F.col("word") == F.col("first")) & (F.col("next") == F.col("second")))
-        .groupBy("doc_id", "template", "phrase", "label", "length", (F.col("pos") - F.col("place")).alias("diagonal"))
-        .agg(F.count_distinct("place").alias("votes"), F.min("pos").alias("start"), (F.max("pos") + 2).alias("stop"))
+        .groupBy("doc_id", "template", "phrase", "label", "length", "name", (F.col("pos") - F.col("place")).alias("diagonal"))
+        .agg(F.count_distinct("place").alias("votes"), F.min("pos").alias("start"), (F.max("pos") + 2).alias("stop"), F.bit_or("bit").alias("bits"))
     )
     exact = votes.filter("phrase and votes = length - 1").withColumn("coverage", F.lit(1.0))
 
@@ -76,9 +81,9 @@ def license_spans(docs: DataFrame) -> DataFrame:
         notices.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("copy", F.sum("apart").over(line))
         .groupBy("doc_id", "template", "phrase", "label", "length", "copy")
-        .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("stop").alias("stop"), F.max(F.col("bits") == F.col("name")).alias("named"))
         .withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / (F.col("length") - 1)))
-        .filter((F.col("coverage") >= MIN_COVERAGE) & (F.col("stop") - F.col("start") <= F.col("length") + DRIFT))
+        .filter(F.col("named") & (F.col("coverage") >= MIN_COVERAGE) & (F.col("stop") - F.col("start") <= F.col("length") + DRIFT))
     )
     columns = ["doc_id", "template", "phrase", "label", "start", "stop", "coverage"]
     return exact.select(columns).union(merged.select(columns))

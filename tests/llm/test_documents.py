@@ -140,6 +140,12 @@ def test_licenses(spark, texts):
     assert [r["labels"] for r in licenses.license_labels(table(spark, [changed])).collect()] == ["gpl"]
 
 
+def test_creative_commons_licenses(spark):
+    docs = [f"text Licensed under {the}CC {name} 4.0. more" for the in ("", "the ") for name in ("BY", "BY-SA", "BY-NC")]
+    out = {r["doc_id"]: r["labels"] for r in licenses.license_labels(table(spark, docs)).collect()}
+    assert [out[k] for k in range(6)] == ["cc-by", "cc-by-sa", "cc-by-nc"] * 2
+
+
 def similarity(a, b):
     shingles = lambda w: Counter(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4)))
     a, b = shingles(a), shingles(b)
