@@ -13,7 +13,7 @@ def arguments(argv: list[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="assayframe", description="Prepare chemical screening data for machine learning.")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, text in (
-        ("ingest", "a folder of .sdf files and one .txt label sheet to compounds, assays and quarantine"),
+        ("ingest", "a folder of .zip or .sdf files and one .txt label sheet to compounds, assays and quarantine"),
         ("consolidate", "compounds and assays to compound_ids, assay_ids and flattened"),
         ("features", "flattened to a feature table"),
         ("run", "ingest, consolidate and features in turn"),
@@ -26,6 +26,7 @@ def arguments(argv: list[str] | None) -> argparse.Namespace:
             command.add_argument("--manifest", required=True, help="source, fold and id_property of each file: Parquet, or CSV with a header")
         if name in ("features", "run"):
             command.add_argument("--type", default="element", help="feature type (default: element)")
+            command.add_argument("--num-partitions", type=int, help="partitions to compute features in (default: Spark's choice)")
     return parser.parse_args(argv)
 
 
@@ -43,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     if given.command in ("consolidate", "run"):
         jobs.consolidate(spark, given.output if given.command == "run" else given.input, given.output, mode)
     if given.command in ("features", "run"):
-        jobs.feature_job(spark, given.output if given.command == "run" else given.input, given.output, given.type, mode=mode)
+        jobs.feature_job(spark, given.output if given.command == "run" else given.input, given.output, given.type, given.num_partitions, mode)
 
 
 if __name__ == "__main__":

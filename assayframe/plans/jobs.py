@@ -89,15 +89,18 @@ def ingest(
     output_dir: str,
     mode: str = "errorifexists",
     key_of: Callable[[Column], Column] | None = None,
+    all_sources: bool = True,
 ) -> dict[str, str]:
     """Records and label sheet to the compounds and assays tables under ``output_dir``.
 
     Invalid records go to the quarantine table with their reason.  ``key_of`` makes
     the structure key from the block column in place of the built-in one; a null key
-    fails the job before any write.
+    fails the job before any write.  So does an unknown source and, if ``all_sources``,
+    one without records.  Rows without a record only name their source.
     """
     TB.check_targets(spark, output_dir, INGEST_OUTPUTS, mode)
-    check_sources(records, manifest)
+    check_sources(records, manifest, all_sources)
+    records = records.where(F.col("record").isNotNull())
     tables = build_ingest_tables(records, label_rows, manifest, key_of)
     SC.check_conformance(spark, tables)
     tables["quarantine"] = R.quarantined_records(records)
@@ -126,7 +129,8 @@ def consolidate(
 
 
 def check_all_targets(spark: SparkSession, output_dir: str, feature_type: str, mode: str) -> None:
-    """Check the targets of ingest, consolidate and features together, before any is written."""
+    """Check the feature type and the targets of ingest, consolidate and features together, before any is written."""
+    FT.feature_function(feature_type)
     TB.check_targets(spark, output_dir, (*INGEST_OUTPUTS, *CONSOLIDATE_OUTPUTS, f"features_{feature_type}"), mode)
 
 
@@ -146,11 +150,23 @@ def ingest_and_consolidate(
 
 
 def ingest_files(spark: SparkSession, folder: str, manifest: DataFrame, output_dir: str, mode: str = "errorifexists") -> dict[str, str]:
-    """Ingest a folder of structure-data files and one label sheet file, checked against the manifest first."""
+    """Ingest a folder that holds one label sheet file and either zip archives or structure-data files.
+
+    Structure-data files must be exactly those of the manifest.  Archives may hold some
+    of them, any number of times, each under its name in the manifest.
+    """
     TB.check_targets(spark, output_dir, INGEST_OUTPUTS, mode)
-    sheet = SF.check_delivery(spark, folder, manifest)
-    records = TB.materialize(SF.read_structure_files(spark, f"{folder.rstrip('/')}/*{SF.STRUCTURE_SUFFIX}"))
-    return ingest(spark, records, SF.read_label_lines(spark, sheet), manifest, output_dir, mode)
+    names = SF.file_names(spark, folder)
+    zipped = any(n.endswith(AR.ARCHIVE_SUFFIX) for n in names)
+    if not zipped:
+        sheet = SF.check_delivery(spark, folder, manifest)
+        records = SF.read_structure_files(spark, f"{folder.rstrip('/')}/*{SF.STRUCTURE_SUFFIX}")
+    elif any(n.endswith(SF.STRUCTURE_SUFFIX) for n in names):
+        raise FileExistsError(f"{folder} holds both archives and structure-data files")
+    else:
+        sheet = SF.label_sheet(folder, names)
+        records = AR.read_archive_files(spark, folder)
+    return ingest(spark, TB.materialize(records), SF.read_label_lines(spark, sheet), manifest, output_dir, mode, all_sources=not zipped)
 
 
 def feature_job(
@@ -186,20 +202,9 @@ def archives_to_features(
     """
     check_all_targets(spark, output_dir, feature_type, mode)
     records = TB.materialize(AR.archive_records(archives))
-    members = AR.archive_inventory(archives, manifest).select("member", F.element_at(F.split("member", "/"), -1).alias("source"))
-    check_sources(members.where(F.col("member").endswith(AR.SDF_SUFFIX)), manifest, require_all=False)
-    out = {}
-    ingested = build_ingest_tables(records, label_rows, manifest)
-    SC.check_conformance(spark, ingested)
-    ingested["quarantine"] = R.quarantined_records(records)
-    for name, df in ingested.items():
-        out[name] = TB.write_table(df, output_dir, name, mode)
-    compounds = TB.read_table(spark, output_dir, "compounds")
-    assays = TB.read_table(spark, output_dir, "assays")
-    for name, df in build_consolidated_tables(compounds, assays).items():
-        out[name] = TB.write_table(df, output_dir, name, mode)
-    out[f"features_{feature_type}"] = feature_job(spark, output_dir, output_dir, feature_type, num_partitions, mode)
-    return out
+    written = ingest(spark, records, label_rows, manifest, output_dir, mode, all_sources=False)
+    written |= consolidate(spark, output_dir, output_dir, mode)
+    return written | {f"features_{feature_type}": feature_job(spark, output_dir, output_dir, feature_type, num_partitions, mode)}
 
 
 def export_fold_tables(featured: DataFrame, output_dir: str, mode: str = "errorifexists") -> str:

@@ -16,10 +16,22 @@ RECORD_END = "\n$$$$"
 STRUCTURE_SUFFIX, SHEET_SUFFIX = ".sdf", ".txt"
 
 
-def file_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the files in ``folder``, on any file system that Spark reads."""
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Names and sizes of the files in ``folder``, on any file system that Spark reads."""
     fs, path = TB._hadoop_fs(spark, folder)
-    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isFile())
+    return {s.getPath().getName(): s.getLen() for s in fs.listStatus(path) if s.isFile()}
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(file_sizes(spark, folder))
+
+
+def label_sheet(folder: str, names: list[str]) -> str:
+    """Path of the one label sheet among the files ``names`` of ``folder``."""
+    sheets = [n for n in names if n.endswith(SHEET_SUFFIX)]
+    if len(sheets) != 1:
+        raise FileNotFoundError(f"expected one {SHEET_SUFFIX} label sheet in {folder}, found {sheets}")
+    return f"{folder.rstrip('/')}/{sheets[0]}"
 
 
 def check_delivery(spark: SparkSession, folder: str, manifest: DataFrame) -> str:
@@ -29,10 +41,7 @@ def check_delivery(spark: SparkSession, folder: str, manifest: DataFrame) -> str
     wanted = {r["source"] for r in manifest.select("source").distinct().collect()}
     if found != wanted:
         raise FileNotFoundError(f"files not in manifest: {sorted(found - wanted)}; manifest files not delivered: {sorted(wanted - found)}")
-    sheets = [n for n in names if n.endswith(SHEET_SUFFIX)]
-    if len(sheets) != 1:
-        raise FileNotFoundError(f"expected one {SHEET_SUFFIX} label sheet in {folder}, found {sheets}")
-    return f"{folder.rstrip('/')}/{sheets[0]}"
+    return label_sheet(folder, names)
 
 
 def numbered_text(spark: SparkSession, path: str, separator: str) -> DataFrame:
