@@ -81,14 +81,16 @@ def structure_keys(records: DataFrame) -> DataFrame:
     )
 
 
-def compound_records(records: DataFrame, manifest: DataFrame, key_of: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Valid records with id, fold, block, structure key, source and the ``labels`` that they carry.
+def compound_records(
+    records: DataFrame, manifest: DataFrame, key_of: Callable[[Column], Column] | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Valid records with id, fold, block, structure key, source, the ``labels`` that they carry and the columns ``keep``.
 
     ``key_of`` makes the key from the block column in place of the built-in structure key;
     its expression may use the parsed ``atoms``, ``bonds`` and ``molecule`` as well.
     """
     valid = with_manifest(R.valid_records(records), manifest).select(
-        "record_key", "source", "mol_id", "fold", "mol_file", label_entries(F.col("properties")).alias("labels")
+        "record_key", "source", "mol_id", "fold", "mol_file", label_entries(F.col("properties")).alias("labels"), *keep
     )
     key = F.col("molecule.structure_key") if key_of is None else key_of(F.col("mol_file"))
     return with_molecule(valid).select(
@@ -100,6 +102,7 @@ def compound_records(records: DataFrame, manifest: DataFrame, key_of: Callable[[
         "fold",
         "molecule",
         "labels",
+        *keep,
     )
 
 

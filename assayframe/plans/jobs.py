@@ -218,88 +218,3 @@ def export_fold_tables(featured: DataFrame, output_dir: str, mode: str = "errori
     )
     rows.write.mode("overwrite" if mode == "overwrite" else "errorifexists").partitionBy("fold_value").parquet(output_dir)
     return output_dir
-
-
-MERGE_OUTPUTS = ("compounds", "assays", "assay_ids", "flattened")
-
-
-def extend_assay_ids(assay_ids: DataFrame, assays: DataFrame) -> DataFrame:
-    """Existing numbering kept; names not yet numbered follow the largest id in binary order."""
-    new_names = CS.distinct_assays(assays).join(assay_ids, "assay_id", "left_anti")
-    top = assay_ids.agg(F.max("global_id")).first()[0]
-    offset = 0 if top is None else int(top) + 1
-    numbered = CS.assay_ids(new_names).select(
-        "assay_id", (F.col("global_id") + F.lit(offset)).cast("int").alias("global_id")
-    )
-    return assay_ids.select("assay_id", "global_id").unionByName(numbered)
-
-
-def merge_structures(
-    flattened: DataFrame,
-    assay_ids: DataFrame,
-    compounds: DataFrame,
-    assays: DataFrame,
-    new_compounds: DataFrame,
-    new_assays: DataFrame,
-    numbering: DataFrame | None = None,
-) -> dict[str, DataFrame]:
-    """Upsert the structure rows touched by new compounds and assay rows.
-
-    A structure is touched when a new compounds row holds it, or when one
-    of its ids gains a compounds or assay row.  Touched structures are
-    recomputed from all their compounds rows and every assay row of their
-    ids; other rows of ``flattened`` are kept as they are.  Existing assay
-    numbers never change, unless ``numbering`` is given: then it is used
-    as is, and ``flattened`` must already carry it.
-    """
-    all_compounds = compounds.select(*CP.COMPOUND_COLUMNS).unionByName(new_compounds.select(*CP.COMPOUND_COLUMNS))
-    all_assays = assays.select(*CP.ASSAY_COLUMNS).unionByName(new_assays.select(*CP.ASSAY_COLUMNS))
-    ids = TB.materialize(extend_assay_ids(assay_ids, new_assays) if numbering is None else numbering)
-    new_mol_ids = new_compounds.select("mol_id").unionByName(new_assays.select("mol_id")).distinct()
-    touched = TB.materialize(
-        new_compounds.select("structure_key")
-        .unionByName(all_compounds.join(new_mol_ids, "mol_id", "left_semi").select("structure_key"))
-        .distinct()
-    )
-    touched_compounds = all_compounds.join(touched, "structure_key", "left_semi")
-    touched_assays = all_assays.join(touched_compounds.select("mol_id").distinct(), "mol_id", "left_semi")
-    fresh = CS.flatten_by_structure(touched_compounds, touched_assays, ids)
-    kept = flattened.join(touched, "structure_key", "left_anti")
-    return {
-        "compounds": all_compounds,
-        "assays": all_assays,
-        "assay_ids": ids,
-        "flattened": TB.materialize(kept.unionByName(fresh)),
-    }
-
-
-def merge_new_deliveries(
-    spark: SparkSession,
-    existing_dir: str,
-    new_records: DataFrame,
-    manifest: DataFrame,
-    output_dir: str,
-    mode: str = "errorifexists",
-) -> dict[str, str]:
-    """Fold newly staged records into the tables under ``existing_dir``.
-
-    ``existing_dir`` holds compounds, assays, assay_ids and flattened from
-    earlier ingest and consolidate runs (the label sheet already in
-    assays).  The new records contribute compounds rows and record labels.
-    The merged tables are written to ``output_dir``, a new version beside
-    the existing one, so readers of the old version are never disturbed.
-    """
-    TB.check_targets(spark, output_dir, MERGE_OUTPUTS, mode)
-    check_sources(new_records, manifest, require_all=False)
-    new_compounds = TB.materialize(CP.extract_compounds(new_records, manifest))
-    new_assays = TB.materialize(CP.extract_record_labels(new_records, manifest))
-    SC.check_conformance(spark, {"compounds": new_compounds, "assays": new_assays})
-    tables = merge_structures(
-        TB.read_table(spark, existing_dir, "flattened"),
-        TB.read_table(spark, existing_dir, "assay_ids"),
-        TB.read_table(spark, existing_dir, "compounds"),
-        TB.read_table(spark, existing_dir, "assays"),
-        new_compounds,
-        new_assays,
-    )
-    return {name: TB.write_table(df, output_dir, name, mode) for name, df in tables.items()}

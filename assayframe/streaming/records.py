@@ -12,31 +12,37 @@ all its batch folders (``read_log``).
 
 * ``start_ingest`` appends compounds rows, record labels and the
   quarantine of invalid or unknown-source records;
-* ``start_first_delivery`` keeps, per (source, record text), the earliest
-  delivery seen in each batch; ``first_deliveries`` resolves them;
+* ``start_first_delivery`` passes on each (source, record text) once; the keys
+  seen are kept in the stream's state store;
 * ``start_daily_intake`` appends per-key intake rows by UTC day, so late
   rows count into their own day; ``daily_intake_counts`` sums them;
-* ``start_structure_upsert`` maintains the per-structure label table as
-  versions, recomputing only the structures each batch touches;
+* ``start_structure_upsert`` keeps the per-structure label table up to date,
+  rewriting only the parts that each batch touches;
 * ``start_archive_unpack`` unpacks arriving archives into a record stream
   with the file sink, which commits each batch exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from assayframe.functions import columns as C
+from assayframe.functions.shipping import ship_by_value
 from assayframe.operators import compounds as CP
-from assayframe.operators import consolidate as CS
 from assayframe.operators import records as R
-from assayframe.plans import jobs as J
+from assayframe.plans import upkeep as UP
 from assayframe.sources import archives as AR
 from assayframe.sources import tables as TB
 
+ship_by_value(__name__)
+
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("record_key", T.LongType()),
@@ -88,14 +94,19 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
 # -- ingest ------------------------------------------------------------------------
 
 
-def ingest_batch(records: DataFrame, manifest: DataFrame) -> dict[str, DataFrame]:
-    """compounds and labels of valid records of known sources; the rest quarantined."""
+def known_records(records: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of the manifest's sources, and the quarantine of those that are invalid or of other sources."""
     sources = manifest.select("source")
-    known = records.join(F.broadcast(sources), "source", "left_semi")
-    unknown = records.join(F.broadcast(sources), "source", "left_anti")
-    quarantine = R.quarantined_records(known).unionByName(
+    known = records.join(sources, "source", "left_semi")
+    unknown = records.join(sources, "source", "left_anti")
+    return known, R.quarantined_records(known).unionByName(
         unknown.select("record_key", "source", F.lit("unknown_source").alias("reason"), "record")
     )
+
+
+def ingest_batch(records: DataFrame, manifest: DataFrame) -> dict[str, DataFrame]:
+    """compounds and labels of valid records of known sources; the rest quarantined."""
+    known, quarantine = known_records(records, manifest)
     return {
         "compounds": CP.extract_compounds(known, manifest),
         "labels": CP.extract_record_labels(known, manifest),
@@ -119,30 +130,35 @@ def start_ingest(
 # -- first delivery ----------------------------------------------------------------
 
 
-def delivery_key(df: DataFrame) -> DataFrame:
-    """Add ``text_hash``: SHA-256 of the record text with CR removed (the text is not shuffled)."""
-    return df.withColumn("text_hash", F.sha2(F.regexp_replace(F.col("record"), "\r", ""), 256))
-
-
-def earliest_per_text(df: DataFrame) -> DataFrame:
-    """Per (source, text_hash): the row with the earliest staged_at, then smallest record_key."""
-    w = Window.partitionBy("source", "text_hash").orderBy("staged_at", "record_key")
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+def _first_of_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest row of a key that no earlier batch had; else nothing."""
+    if state.exists:
+        return
+    order = ["staged_at", "record_key"]
+    first = pd.concat(pdf.nsmallest(1, order) for pdf in batches).nsmallest(1, order)
+    state.update((True,))
+    yield first[["record_key", "source", "staged_at", "record"]]
 
 
 def start_first_delivery(stream: DataFrame, output_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Keep each batch's earliest delivery per record text as seen-key state."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(earliest_per_text(delivery_key(batch)), output_dir, "deliveries", batch_id)
+    """Append each (source, record text) to ``deliveries`` when it first arrives, and never again.
 
-    return _start(stream, handle, checkpoint, available_now)
+    Texts that differ only in CRs are equal.  Keys seen so far are kept in the stream's
+    state store, by hash.  Of equal texts in one batch the one with the earliest
+    ``staged_at`` is kept, then the one with the smallest ``record_key``.
+    """
+    text_hash = F.sha2(F.translate("record", "\r", ""), 256).alias("text_hash")
+    keyed = stream.select("record_key", "source", F.unix_micros("staged_at").alias("staged_at"), "record", text_hash).groupBy("source", "text_hash")
+    kind = "record_key bigint, source string, staged_at bigint, record string"
+    firsts = keyed.applyInPandasWithState(_first_of_key, kind, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    writer = firsts.withColumn("staged_at", F.timestamp_micros("staged_at")).writeStream.format("parquet")
+    writer = writer.option("checkpointLocation", checkpoint).option("path", TB.table_path(output_dir, "deliveries"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def first_deliveries(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per (source, record text): its first delivery over all batches so far."""
-    seen = read_log(spark, output_dir, "deliveries")
-    return earliest_per_text(seen).select("record_key", "source", "staged_at", "record")
+    return TB.read_table(spark, output_dir, "deliveries").select("record_key", "source", "staged_at", "record")
 
 
 # -- daily intake ----------------------------------------------------------------
@@ -176,33 +192,6 @@ def daily_intake_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # -- structure upsert ---------------------------------------------------------------
 
-FLATTENED_SCHEMA = "structure_key string, mol_file array<string>, labels map<int,int>, fold array<int>"
-
-
-def _latest_version(spark: SparkSession, output_dir: str, before: int) -> DataFrame | None:
-    """The newest ``flattened`` version written by a batch before ``before``."""
-    log = TB.table_path(output_dir, "flattened")
-    if not TB.path_exists(spark, log):
-        return None
-    versions = spark.read.parquet(log).where(F.col("batch_id") < before).select("batch_id")
-    top = versions.agg(F.max("batch_id")).first()[0]
-    if top is None:
-        return None
-    return spark.read.parquet(log).where(F.col("batch_id") == top).drop("batch_id")
-
-
-def renumber(flattened: DataFrame, old_ids: DataFrame, new_ids: DataFrame) -> DataFrame:
-    """Rewrite label-map keys from one assay numbering to another (both vocabulary-sized)."""
-    mapping = old_ids.join(new_ids.withColumnRenamed("global_id", "new_id"), "assay_id").select(
-        "global_id", "new_id"
-    )
-    pairs = {int(r["global_id"]): int(r["new_id"]) for r in mapping.collect()}
-    if all(k == v for k, v in pairs.items()):
-        return flattened
-    lookup = F.create_map(*[F.lit(x) for kv in sorted(pairs.items()) for x in kv])
-    return flattened.withColumn("labels", F.transform_keys("labels", lambda k, v: lookup[k]))
-
-
 def start_structure_upsert(
     stream: DataFrame,
     sheet_assays: DataFrame,
@@ -211,45 +200,28 @@ def start_structure_upsert(
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Maintain ``flattened`` as one version per batch, equal to consolidating all rows so far.
+    """Keep the structure table under ``output_dir`` equal to consolidating all rows so far.
 
-    Each batch appends its compounds and record labels, recomputes only the
-    structures it touches (``jobs.merge_structures``) and writes the next
-    version.  Assay numbers stay dense in binary order over every name seen
-    so far; when a batch brings a new name, existing label maps are
-    renumbered with a vocabulary-sized lookup.
+    Each batch is one change of the maintained tables, which rewrites only the parts
+    that hold its ids and structures.  A batch that Spark runs again adds nothing.
     """
     spark = stream.sparkSession
+    store = UP.maintained(spark, f"{output_dir}/maintained")
+    if not store.version:
+        UP.add_rows(store, spark.createDataFrame([], UP.SCHEMAS["compounds"]), sheet_assays.withColumn("day", F.lit(None).cast("date")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = TB.materialize(batch)
-        parts = ingest_batch(records, manifest)
-        write_batch(parts["compounds"], output_dir, "compounds", batch_id)
-        write_batch(parts["labels"], output_dir, "labels", batch_id)
-        write_batch(parts["quarantine"], output_dir, "quarantine", batch_id)
-        before = F.col("batch_id") < batch_id
-        compounds = read_log(spark, output_dir, "compounds").where(before).drop("batch_id")
-        labels = read_log(spark, output_dir, "labels").where(before).drop("batch_id")
-        new_compounds = read_log(spark, output_dir, "compounds").where(F.col("batch_id") == batch_id).drop("batch_id")
-        new_labels = read_log(spark, output_dir, "labels").where(F.col("batch_id") == batch_id).drop("batch_id")
-        assays = sheet_assays.select(*CP.ASSAY_COLUMNS).unionByName(labels)
-        old_ids = TB.materialize(CS.assay_ids(assays))
-        new_ids = TB.materialize(CS.assay_ids(assays.unionByName(new_labels)))
-        previous = _latest_version(spark, output_dir, batch_id)
-        if previous is None:
-            previous = spark.createDataFrame([], FLATTENED_SCHEMA)
-        merged = J.merge_structures(
-            renumber(previous, old_ids, new_ids), new_ids, compounds, assays, new_compounds, new_labels, numbering=new_ids
-        )
-        write_batch(merged["flattened"], output_dir, "flattened", batch_id)
+        known, quarantine = known_records(TB.materialize(batch), manifest)
+        write_batch(quarantine, output_dir, "quarantine", batch_id)
+        UP.add_deliveries(store, known, manifest)
 
     return _start(stream, handle, checkpoint, available_now)
 
 
 def current_structures(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The newest version of the maintained per-structure table."""
-    latest = _latest_version(spark, output_dir, 2**62)
-    return latest if latest is not None else spark.createDataFrame([], FLATTENED_SCHEMA)
+    """The maintained structure table, with assays numbered in binary order over all names so far."""
+    store = UP.maintained(spark, f"{output_dir}/maintained")
+    return UP.structure_table(store, UP.binary_order_ids(store))
 
 
 # -- archives ------------------------------------------------------------------------

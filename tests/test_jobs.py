@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from assayframe.operators import consolidate as CS
 from assayframe.operators import schemas as SC
 from assayframe.plans import jobs as J
 from sdf import ETHANOL, METHYLAMINE, record
@@ -75,30 +74,6 @@ def test_schema_violation_is_reported(spark):
         SC.check_conformance(spark, {"compounds": compounds})
 
 
-def test_merge_equals_full_consolidation(spark):
-    schema_c = "mol_id string, structure_key string, mol_file string, fold int"
-    schema_a = "mol_id string, assay_id string, activity int"
-    old_c = [("m1", "s1", "b1", 0), ("m2", "s2", "b2", 0), ("m3", "s3", "b3", 1)]
-    old_a = [("m1", "NR-AR", 0), ("m2", "NR-AR", 1), ("m3", "SR-HSE", 1), ("m5", "NR-AR", 1)]
-    # New rows: a new record for an old id, a new structure, a label for a sheet-only id.
-    new_c = [("m1", "s4", "b4", 0), ("m5", "s5", "b5", 2)]
-    new_a = [("m1", "SR-HSE", 1), ("m2", "NR-ZZ", 0)]
-    oc, oa = spark.createDataFrame(old_c, schema_c), spark.createDataFrame(old_a, schema_a)
-    nc, na = spark.createDataFrame(new_c, schema_c), spark.createDataFrame(new_a, schema_a)
-    ids = CS.assay_ids(oa)
-    existing = CS.flatten_by_structure(oc, oa, ids)
-    merged = J.merge_structures(existing, ids, oc, oa, nc, na)
-    full_ids = merged["assay_ids"]
-    numbering = {r["assay_id"]: r["global_id"] for r in full_ids.collect()}
-    assert numbering == {"NR-AR": 0, "SR-HSE": 1, "NR-ZZ": 2}
-    expected = CS.flatten_by_structure(oc.unionByName(nc), oa.unionByName(na), full_ids)
-
-    def rows(df):
-        return sorted((r["structure_key"], tuple(r["mol_file"]), tuple(sorted(r["labels"].items())), tuple(r["fold"])) for r in df.collect())
-
-    assert rows(merged["flattened"]) == rows(expected)
-
-
 def test_own_key_replaces_the_structure_key(spark, tmp_path):
     records, sheet, manifest = inputs(spark)
     J.ingest_and_consolidate(spark, records, sheet, manifest, str(tmp_path / "formula"), key_of=lambda block: F.col("molecule.formula"))
