@@ -59,18 +59,7 @@ def resolve_record_ids(records: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def with_molecule(df: DataFrame) -> DataFrame:
     """Add ``molecule``: structure key, fragment statistics and formula of ``mol_file``."""
-    parsed = R.molecule_columns(df)
-    return parsed.withColumn(
-        "molecule",
-        molgraph.molecule_summary(
-            F.col("atoms.symbol"),
-            F.col("atoms.charge"),
-            F.col("atoms.isotope"),
-            F.col("bonds.a"),
-            F.col("bonds.b"),
-            F.col("bonds.order"),
-        ),
-    )
+    return R.molecule_columns(df).withColumn("molecule", molgraph.molecule_summary(*R.GRAPH_COLUMNS))
 
 
 def structure_keys(records: DataFrame) -> DataFrame:

@@ -105,6 +105,10 @@ def mol_blocks(records: DataFrame) -> DataFrame:
     return valid_records(records).select("record_key", "mol_file")
 
 
+#: What the graph functions take, once a block is parsed.
+GRAPH_COLUMNS = ("atoms.symbol", "atoms.charge", "atoms.isotope", "bonds.a", "bonds.b", "bonds.order")
+
+
 def molecule_columns(df: DataFrame, mol_col: str = "mol_file") -> DataFrame:
     """Add parsed ``atoms`` and ``bonds`` arrays from a mol block column."""
     lines = F.split(F.col(mol_col), "\n", -1)

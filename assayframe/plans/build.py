@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from assayframe.operators import clusters as CL
 from assayframe.operators import compounds as CP
 from assayframe.operators import consolidate as CS
+from assayframe.operators import exports as EX
 from assayframe.operators import features as FT
 from assayframe.operators import label_reports as LR
 from assayframe.operators import models as ML
 from assayframe.operators import molecules as MO
+from assayframe.operators import nearest as NE
 from assayframe.operators import quality as QA
 from assayframe.operators import records as R
+from assayframe.operators import scaffolds as SF
 from assayframe.operators import schemas as SC
 from assayframe.operators import similarity as SM
 from assayframe.plans import jobs as J
@@ -235,6 +238,28 @@ def export_fold_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select("fold_value", "structure_key", "mol_file", "labels", "features")
 
 
+def _consolidated_tables(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The compounds, and the tables that consolidate makes, computed in memory."""
+    compounds, assays = compounds_and_assays(spark, root)
+    return compounds, J.build_consolidated_tables(compounds, assays)
+
+
+def feature_matrix_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write a sparse matrix of features and labels per fold; return the rows as written."""
+    _, tables = _consolidated_tables(spark, root)
+    out = TB.scratch_dir(spark, "matrices")
+    J.export_feature_matrix(spark, tables["flattened"], tables["assay_ids"], out)
+    return TB.read_table(spark, out, "matrix").select("fold_value", "structure_key", "indices", "values", "labels")
+
+
+def export_structure_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the structures with their labels as structure-data files per fold; return the records."""
+    _, tables = _consolidated_tables(spark, root)
+    records = TB.materialize(EX.structure_records(tables["flattened"], tables["compound_ids"], tables["assay_ids"]))
+    J.export_structure_files(records, TB.scratch_dir(spark, "structure-files"))
+    return records
+
+
 # -- reports -------------------------------------------------------------------
 
 
@@ -412,6 +437,19 @@ def similar_structures(spark: SparkSession, root: str) -> DataFrame:
     return SM.similar_structures(featured)
 
 
+def nearest_training_structures(spark: SparkSession, root: str) -> DataFrame:
+    """The five train structures most similar to each score-fold structure, by bond-pair features."""
+    featured = FT.compute_features(consolidated(spark, root), "bond_pair")
+    return NE.nearest_structures(featured, F.array_contains("fold", 2), F.array_contains("fold", 0))
+
+
+def scaffold_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Share of active structures per ring scaffold and assay."""
+    compounds, assays = compounds_and_assays(spark, root)
+    flattened = J.build_consolidated_tables(compounds, assays)["flattened"]
+    return SF.scaffold_activity(flattened, CS.structure_labels(compounds, assays))
+
+
 # -- models ---------------------------------------------------------------------
 
 

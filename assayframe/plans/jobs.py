@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from assayframe.operators import compounds as CP
 from assayframe.operators import consolidate as CS
+from assayframe.operators import exports as EX
 from assayframe.operators import features as FT
 from assayframe.operators import records as R
 from assayframe.operators import schemas as SC
@@ -218,3 +219,30 @@ def export_fold_tables(featured: DataFrame, output_dir: str, mode: str = "errori
     )
     rows.write.mode("overwrite" if mode == "overwrite" else "errorifexists").partitionBy("fold_value").parquet(output_dir)
     return output_dir
+
+
+MATRIX_OUTPUTS = ("matrix", "feature_columns", "label_columns")
+
+
+def export_feature_matrix(
+    spark: SparkSession, flattened: DataFrame, assay_ids: DataFrame, output_dir: str, feature_type: str = "tox", mode: str = "errorifexists"
+) -> dict[str, str]:
+    """Write one sparse matrix per fold, and the names of its feature and label columns with their positions.
+
+    All folds share the columns.  ``matrix`` is partitioned by ``fold_value``.
+    """
+    TB.check_targets(spark, output_dir, MATRIX_OUTPUTS, mode)
+    featured = TB.materialize(FT.compute_features(flattened, feature_type))
+    written = {
+        "feature_columns": TB.write_table(EX.feature_columns(featured), output_dir, "feature_columns", mode),
+        "label_columns": TB.write_table(assay_ids.select("assay_id", F.col("global_id").alias("position")), output_dir, "label_columns", mode),
+    }
+    matrix = EX.feature_matrix(featured, TB.read_table(spark, output_dir, "feature_columns"), assay_ids)
+    return written | {"matrix": TB.write_table(matrix, output_dir, "matrix", mode, "fold_value")}
+
+
+def export_structure_files(records: DataFrame, output_dir: str, mode: str = "errorifexists") -> str:
+    """Write each fold's structure-data files into ``fold_value=<n>``; every file holds whole records."""
+    rows = records.select("fold_value", "record")
+    rows.write.mode("overwrite" if mode == "overwrite" else "errorifexists").partitionBy("fold_value").text(output_dir)
+    return output_dir

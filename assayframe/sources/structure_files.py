@@ -45,10 +45,11 @@ def check_delivery(spark: SparkSession, folder: str, manifest: DataFrame) -> str
 
 
 def numbered_text(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """``source`` (file name), ``size``, ``block``, ``at`` (position) and ``value`` of each piece of text."""
+    """``file`` (its path), ``source`` (its name), ``size``, ``block``, ``at`` (position) and ``value`` of each piece of text."""
     block = F.col("_metadata.file_block_start")
     place = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
     return spark.read.option("lineSep", separator).text(path).select(
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_name").alias("source"),
         F.col("_metadata.file_size").alias("size"),
         block.alias("block"),
@@ -69,43 +70,43 @@ def _rejoined(pieces: DataFrame) -> DataFrame:
     up within a block by position alone, and for a block's first pieces among whole blocks.
     """
     start = F.when(F.col("starts"), F.col("at"))
-    in_block = Window.partitionBy("source", "block").orderBy("at")
-    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = pieces.groupBy("source", "block").agg(F.max(start).alias("top"))
-    blocks = blocks.select("source", "block", F.last("top", True).over(earlier).alias("before"))
-    heads = pieces.select("source", "block", "at", "starts", F.last(start, True).over(in_block).alias("near"))
-    heads = heads.join(blocks, ["source", "block"]).select("source", "at", "starts", F.coalesce("near", "before").alias("head"))
-    cut = heads.filter("not starts").select("source", "head").distinct()
-    members = TB.materialize(heads.join(cut, ["source", "head"]).select("source", "at", "head"))
-    parts = pieces.join(members, ["source", "at"])
+    in_block = Window.partitionBy("file", "block").orderBy("at")
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = pieces.groupBy("file", "block").agg(F.max(start).alias("top"))
+    blocks = blocks.select("file", "block", F.last("top", True).over(earlier).alias("before"))
+    heads = pieces.select("file", "block", "at", "starts", F.last(start, True).over(in_block).alias("near"))
+    heads = heads.join(blocks, ["file", "block"]).select("file", "at", "starts", F.coalesce("near", "before").alias("head"))
+    cut = heads.filter("not starts").select("file", "head").distinct()
+    members = TB.materialize(heads.join(cut, ["file", "head"]).select("file", "at", "head"))
+    parts = pieces.join(members, ["file", "at"])
     text = F.transform(F.sort_array(F.collect_list(F.struct("at", "value"))), lambda p: p["value"])
-    whole = parts.groupBy("source", F.col("head").alias("first_at")).agg(F.max("at").alias("at"), F.array_join(text, RECORD_END).alias("value"))
-    rest = pieces.join(members, ["source", "at"], "left_anti").select("source", F.col("at").alias("first_at"), "at", "value")
+    whole = parts.groupBy("file", F.col("head").alias("first_at")).agg(F.max("at").alias("at"), F.array_join(text, RECORD_END).alias("value"))
+    rest = pieces.join(members, ["file", "at"], "left_anti").select("file", F.col("at").alias("first_at"), "at", "value")
     return rest.unionByName(whole)
 
 
 def read_structure_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the structure-data files at ``path`` (a file, folder or pattern).
 
-    ``record_key`` is a hash of file and position, ``source`` the file name, ``record`` the
+    ``record_key`` is a hash of path and position, ``source`` the file name, ``record`` the
     record's lines joined by LF without the closing ``$$$$``.  CRs are removed, nothing
     is trimmed, and invalid records are read too.  Text after the last ``$$$$`` is a record
     unless it is white space alone.
     """
     raw = numbered_text(spark, path, RECORD_END)
     text = F.translate("value", "\r", "")
-    pieces = raw.select("source", "size", "block", "at", F.octet_length("value").alias("bytes"), text.alias("value"))
+    pieces = raw.select("file", "source", "size", "block", "at", F.octet_length("value").alias("bytes"), text.alias("value"))
     pieces = TB.materialize(pieces.withColumn("starts", (F.col("value") == "") | F.col("value").startswith("\n")))
     # The bytes that no piece holds tell whether a file's last piece was closed.
     unread = F.first("size") - F.sum("bytes") - (F.count("*") - 1) * len(RECORD_END)
-    ends = pieces.groupBy("source").agg(F.min("at").alias("first"), F.max("at").alias("last"), (unread >= len(RECORD_END)).alias("closed"))
-    pieces = pieces.join(ends, "source").withColumn("starts", F.col("starts") | (F.col("at") == F.col("first")))
+    ends = pieces.groupBy("file").agg(F.first("source").alias("source"), F.min("at").alias("first"), F.max("at").alias("last"), (unread >= len(RECORD_END)).alias("closed"))
+    pieces = pieces.drop("source").join(ends, "file").withColumn("starts", F.col("starts") | (F.col("at") == F.col("first")))
     if pieces.filter("not starts").isEmpty():
         pieces = pieces.withColumn("first_at", F.col("at"))
     else:
-        pieces = _rejoined(pieces).join(ends, "source")
+        pieces = _rejoined(pieces).join(ends, "file")
     open_end = (F.col("at") == F.col("last")) & ~F.col("closed")
     body = F.when(F.col("first_at") == F.col("first"), F.col("value")).otherwise(F.expr("substring(value, 2)"))
     record = F.when(open_end, F.regexp_replace(body, r"\n\z", "")).otherwise(body)
     kept = pieces.filter(~open_end | F.col("value").rlike(r"\S"))
-    return kept.select(F.xxhash64("source", "first_at").alias("record_key"), "source", record.alias("record"))
+    return kept.select(F.xxhash64("file", "first_at").alias("record_key"), "source", record.alias("record"))

@@ -72,10 +72,10 @@ def check_targets(spark: SparkSession, output_dir: str, names, mode: str) -> Non
         raise FileExistsError(f"output tables already exist under {output_dir}: {', '.join(existing)}")
 
 
-def write_table(df: DataFrame, output_dir: str, name: str, mode: str = "errorifexists") -> str:
+def write_table(df: DataFrame, output_dir: str, name: str, mode: str = "errorifexists", *partition_columns: str) -> str:
     """Write ``df`` as ``<output_dir>/<name>.parquet`` and return the path."""
     path = table_path(output_dir, name)
-    df.write.mode("overwrite" if mode == "overwrite" else "errorifexists").parquet(path)
+    df.write.mode("overwrite" if mode == "overwrite" else "errorifexists").partitionBy(*partition_columns).parquet(path)
     return path
 
 
