@@ -112,14 +112,26 @@ def flatten_by_structure(
     ``mol_file`` and ``fold`` come from compounds rows whose mol_id has at
     least one assay row (a semi join on distinct ids); ``labels`` maps
     each global_id to one activity, resolved by ``on_conflict``.
+
+    Only digests of the blocks take part in that join.  The texts themselves
+    move once, to their structure, where the labelled ones are picked out.
     """
     ids = assay_ids(assays) if ids is None else ids
-    labelled_ids = assays.select("mol_id").distinct()
-    matched = compounds.select("mol_id", "structure_key", "mol_file", "fold").join(labelled_ids, "mol_id", "left_semi")
-    shape = matched.groupBy("structure_key").agg(
-        F.sort_array(F.collect_set("mol_file")).alias("mol_file"),
-        F.sort_array(F.collect_set("fold")).alias("fold"),
+    digests = compounds.select("mol_id", "structure_key", F.md5("mol_file").alias("digest"), "fold")
+    shape = (
+        digests.join(assays.select("mol_id").distinct(), "mol_id", "left_semi")
+        .groupBy("structure_key")
+        .agg(
+            F.map_from_entries(F.collect_set(F.struct("digest", F.lit(True).alias("labelled")))).alias("labelled"),
+            F.sort_array(F.collect_set("fold")).alias("fold"),
+        )
+    )
+    blocks = compounds.groupBy("structure_key").agg(
+        F.map_from_entries(F.collect_set(F.struct(F.md5("mol_file").alias("digest"), "mol_file"))).alias("blocks")
     )
     pairs = structure_label_pairs(compounds, assays, ids)
-    labelled = pairs.select("structure_key", L.label_map(F.col("pairs"), on_conflict).alias("labels"))
-    return shape.join(labelled, "structure_key", "inner").select("structure_key", "mol_file", "labels", "fold")
+    labels = pairs.select("structure_key", L.label_map(F.col("pairs"), on_conflict).alias("labels"))
+    wanted = F.map_values(F.map_zip_with("blocks", "labelled", lambda digest, block, labelled: F.when(labelled, block)))
+    return shape.join(labels, "structure_key").join(blocks, "structure_key").select(
+        "structure_key", F.sort_array(F.array_compact(wanted)).alias("mol_file"), "labels", "fold"
+    )

@@ -105,9 +105,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df``: computed once, lineage cut, survives executor loss."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written to the shared checkpoint folder and read back.
+
+    It is computed once and survives the loss of executors, and later steps read only
+    the columns that they need.
+    """
+    path = scratch_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 __all__ = [

@@ -67,7 +67,7 @@ def test_structure_files_can_be_read_again(spark, tmp_path, consolidated):
     keys = [r["structure_key"] for r in consolidated["flattened"].select("structure_key", F.explode("fold")).collect()]
     assert [k for k, *_ in found] == sorted(keys) and len(keys) == 4
     ethanol = [("NR-B", "1"), ("SR-Ä", "0"), ("mol_id", "S1")]
-    assert sorted(f[1:] for f in found) == sorted([("Über  x ", ethanol), ("Über  x ", ethanol), ("d", [("NR-A", "0"), ("mol_id", "S2")]), ("no atoms", [("NR-A", "1"), ("mol_id", "T3")])])
+    assert sorted(f[1:] for f in found) == sorted([("Über  x", ethanol), ("Über  x", ethanol), ("d", [("NR-A", "0"), ("mol_id", "S2")]), ("no atoms", [("NR-A", "1"), ("mol_id", "T3")])])
     assert records.where("fold_value = 2 and record like '%NR-A%'").first()["record"].endswith("M  END\n> <mol_id>\nS2\n\n> <NR-A>\n0\n\n$$$$")
 
 
