@@ -10,7 +10,8 @@ a component with a probability equal to their weighted Jaccard similarity.
 Bands of the signature gather candidates.  A band's group is first tied together
 through one member; after that only pairs that could still join two different
 classes, and whose whole signatures are alike, are compared, so a large group of
-copies never becomes all of its pairs.
+copies never becomes all of its pairs.  Documents of such groups get a second, longer
+signature for this, which tells pairs below the limit from those above it.
 Every link is verified on the multisets themselves.
 """
 
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from assayframe.functions.shipping import ship_by_value
 from assayframe.llm.common import documents, staged
@@ -39,6 +40,9 @@ M = BANDS * ROWS
 #: Signature components that a pair shares before it is compared in full; a pair at
 #: the similarity limit shares 163 of the 204 on average, and fewer than this about once in 4,000 times.
 MIN_COMMON = 143
+#: Components of a longer signature, of which one bit each is kept, and bits that a pair shares before it is
+#: compared in full.  A pair at the limit shares 922 on average, and fewer than this about once in 4,000 times.
+LONG, MIN_BITS = 1024, 888
 
 
 def shingle_counts(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,9 +69,9 @@ def shingle_counts(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return (key >> np.uint64(44)).astype(np.int64), key & np.uint64(2**44 - 1), counts
 
 
-def signatures(n: int, row: np.ndarray, shingle: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """BagMinHash signatures of ``n`` rows, as an array of (n, M) point times."""
-    best = np.full(n * M, np.inf)
+def signatures(n: int, row: np.ndarray, shingle: np.ndarray, count: np.ndarray, m: int = M) -> np.ndarray:
+    """BagMinHash signatures of ``n`` rows, as an array of (n, m) point times."""
+    best = np.full(n * m, np.inf)
     parts = []
     low = 0  # the process for counts above low, up to high
     while len(shingle):
@@ -76,21 +80,21 @@ def signatures(n: int, row: np.ndarray, shingle: np.ndarray, count: np.ndarray)
         more = count > high
         row, shingle, count, low = row[more], shingle[more], count[more], high
     if not parts:
-        return best.reshape(n, M)
+        return best.reshape(n, m)
     row, seed, count, low, width = (np.concatenate(x) for x in zip(*parts))
     time, unit = np.zeros(len(row)), 2.0**-53
     while len(row):
         seed = mix(seed + np.uint64(0x9E3779B97F4A7C15))
         time = time - np.log1p((seed >> np.uint64(11)) * -unit) / width
         other = mix(seed)
-        place = row * M + ((other >> np.uint64(32)) * np.uint64(M) >> np.uint64(32)).astype(np.int64)
+        place = row * m + ((other >> np.uint64(32)) * np.uint64(m) >> np.uint64(32)).astype(np.int64)
         height = low + (other & np.uint64(2**32 - 1)) * 2.0**-32 * width
         real = height < count
         np.minimum.at(best, place[real], time[real])
         # A process ends once it is later than all components of its row.
-        on = time < best.reshape(n, M).max(axis=1)[row]
+        on = time < best.reshape(n, m).max(axis=1)[row]
         row, seed, count, low, width, time = (x[on] for x in (row, seed, count, low, width, time))
-    return best.reshape(n, M)
+    return best.reshape(n, m)
 
 
 def band_values(signature: np.ndarray) -> np.ndarray:
@@ -128,6 +132,27 @@ def banded(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(_band_batches, "doc_id bigint, copy binary, bands array<bigint>, sketch array<int>")
 
 
+def _bit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for at in range(0, len(whole), 500):
+            batch = whole.slice(at, 500)
+            for row, places, words, _ in hashed_tokens(batch["text"]):
+                times = signatures(len(places) - 1, *shingle_counts(words, places), LONG).astype(np.float32).view(np.uint32)
+                bits = np.packbits((mix(times.astype(np.uint64)) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(bits)), pa.array(list(bits), pa.list_(pa.int64()))], ["doc", "bits"])
+
+
+def long_signatures(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc`` and ``bits``, one bit for each of ``LONG`` components, of the documents whose ids are in ``ids`` (``doc``)."""
+    texts = docs.select("doc_id", "text").join(ids.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    return texts.dropDuplicates(["doc_id"]).mapInArrow(_bit_batches, "doc bigint, bits array<bigint>")
+
+
+def shared_bits(a: str, b: str) -> Column:
+    different = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return LONG - F.aggregate(different, F.lit(0), lambda total, n: total + n)
+
+
 def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, places, words, _ in hashed_tokens(batch["text"]):
@@ -195,12 +220,14 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     labelled = staged(labelled.select("band", "doc", away, label), "labelled")
     sizes = labelled.groupBy("band", "class").count()
     largest = sizes.groupBy("band").agg(F.max_by("class", "count").alias("largest"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    open_ = labelled.join(largest, "band").join(copies.select("doc", "bands", "sketch"), "doc")
-    open_ = staged(open_.select("band", "doc", "away", "class", "bands", "sketch", (F.col("class") == F.col("largest")).alias("main")), "open-groups")
-    few = open_.filter("not main").select(*(F.col(c).alias(f"other_{c}") for c in ("band", "doc", "away", "class", "bands", "sketch")))
+    left = staged(labelled.join(largest, "band"), "unsettled")
+    columns = ["band", "doc", "away", "class", "bands", "sketch", "bits"]
+    open_ = left.join(copies.select("doc", "bands", "sketch"), "doc").join(staged(long_signatures(docs, left), "long-signatures"), "doc")
+    open_ = staged(open_.select(*columns, (F.col("class") == F.col("largest")).alias("main")), "open-groups")
+    few = open_.filter("not main").select(*(F.col(c).alias(f"other_{c}") for c in columns))
     apart = (F.col("class") != F.col("other_class")) & (F.col("main") | (F.col("doc") < F.col("other_doc")))
     apart &= F.abs(F.col("away") - F.col("other_away")) <= 1 - LIMIT
-    alike = F.size(F.array_intersect("sketch", "other_sketch")) >= MIN_COMMON
+    alike = (shared_bits("bits", "other_bits") >= MIN_BITS) & (F.size(F.array_intersect("sketch", "other_sketch")) >= MIN_COMMON)
     once = F.array_min(F.array_intersect("bands", "other_bands")) == F.col("band")  # not again in each band that the pair shares
     across = open_.join(few, (F.col("band") == F.col("other_band")) & apart & alike & once)
     pair = [F.least("doc", "other_doc").alias("a"), F.greatest("doc", "other_doc").alias("b")]
