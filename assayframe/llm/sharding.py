@@ -84,7 +84,7 @@ def shuffled_shards(docs: DataFrame, n_shards: int = SHARDS, seed: int = 17) ->
     starts = dealt.groupBy("shard", "bucket").count().select("shard", "bucket", (F.sum("count").over(held) - F.col("count")).alias("first"))
     within = Window.partitionBy("shard", "bucket").orderBy(draw("order"), "row")
     return dealt.withColumn("rank", F.row_number().over(within)).join(starts, ["shard", "bucket"]).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("rank") - 1).cast("int").alias("slot")
+        "doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("rank") - 1).cast("bigint").alias("slot")
     )
 
 
