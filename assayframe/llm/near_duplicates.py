@@ -144,8 +144,9 @@ def _bit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def long_signatures(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``doc`` and ``bits``, one bit for each of ``LONG`` components, of the documents whose ids are in ``ids`` (``doc``)."""
-    texts = docs.select("doc_id", "text").join(ids.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    return texts.dropDuplicates(["doc_id"]).mapInArrow(_bit_batches, "doc bigint, bits array<bigint>")
+    ids = staged(ids.select(F.col("doc").alias("doc_id")).distinct(), "unsettled-ids")
+    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return texts.mapInArrow(_bit_batches, "doc bigint, bits array<bigint>").groupBy("doc").agg(F.first("bits").alias("bits"))
 
 
 def shared_bits(a: str, b: str) -> Column:
