@@ -3,8 +3,9 @@
 A run of ``K`` words is selected if the smallest of its inner runs of ``S``
 words, by hash, is its first or its last one.  Whether a run is selected depends
 on its own words alone, so an edit elsewhere never moves the anchors, and two
-texts that share a passage share its anchors.  All steps are built-in
-expressions.
+texts that share a passage share its anchors.  A fingerprint holds every anchor
+together with its distance from the one before, so only passages whose anchors
+lie alike count as shared.  All steps are built-in expressions.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from assayframe.llm.common import word_array
 
 K = 6
 S = 2
-#: Anchors that a fingerprint keeps: those with the smallest hashes.
-SKETCH = 64
-#: Hexadecimal digits of a hash in a fingerprint.
-DIGITS = 8
+
+
+def let(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def anchors(text: str | Column) -> Column:
@@ -37,33 +39,34 @@ def anchors(text: str | Column) -> Column:
         run = lambda i: F.xxhash64(*[F.get(h, i + j) for j in range(0, inner, S)], F.get(h, i + inner - 1))
         return F.transform(starts, lambda i: F.struct(run(i).alias("hash"), i.alias("pos")))
 
-    let = lambda value, body: F.get(F.transform(F.array(value), body), F.lit(0))
     whole = lambda w: F.array(F.struct(F.xxhash64(F.array_join(w, " ")).alias("hash"), F.lit(0).alias("pos")))
     some = lambda found, w: let(found, lambda a: F.when(F.size(a) > 0, a).otherwise(whole(w)))
     return let(words, lambda w: F.when(F.size(w) < K, whole(w)).otherwise(some(let(with_inner(w), closed), w)))
 
 
 def fingerprint(text: str | Column) -> Column:
-    """The smallest distinct anchor hashes of a text (their low 32 bits), sorted, as 8 hexadecimal digits each."""
-    low = F.transform(anchors(text), lambda a: a["hash"].bitwiseAND(F.lit(16**DIGITS - 1)))
-    least = F.slice(F.sort_array(F.array_distinct(low)), 1, SKETCH)
-    return F.array_join(F.transform(least, lambda h: F.lpad(F.hex(h), DIGITS, "0")), "")
+    """A 32-bit hash for each anchor of a text and its distance from the anchor before, in the text's order."""
+    distance = lambda a, i: F.coalesce(F.get(a, i)["pos"] - F.get(a, i - 1)["pos"], F.lit(0))
+    return let(anchors(text), lambda a: F.transform(a, lambda x, i: F.hash(x["hash"], distance(a, i))))
 
 
-def likeness(left: str | Column, right: str | Column) -> Column:
-    """Estimated share of anchors that two fingerprints have in common, 0 to 1; 1 if they are equal.
+def written(hashes: str | Column) -> Column:
+    """A fingerprint as text: eight hexadecimal digits for each hash."""
+    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(2**32 - 1))), 8, "0")), "")
 
-    Of the smallest hashes of both texts together, it counts those that both have.
-    """
-    parts = lambda c: F.array_remove(F.split(c, rf"(?<=\G.{{{DIGITS}}})"), "")
-    a, b = parts(left), parts(right)
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    return F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.size(both)
+
+def likeness(left: str | Column, right: str | Column) -> Column:
+    """Share of the distinct hashes of two fingerprints that both have, 0 to 1; 1 if they are equal."""
+    return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
 
 
 def document_fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_chars`` (code points) and ``fingerprint`` of every row; a null text counts as empty."""
-    return docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"), fingerprint("text").alias("fingerprint"))
+    """``doc_id``, ``n_chars`` (code points) and ``fingerprint`` (as text) of every row.
+
+    A null text counts as empty.  Repeated rows stay, other columns are ignored.
+    """
+    n_chars = F.length(F.coalesce("text", F.lit(""))).cast("long")
+    return docs.select("doc_id", n_chars.alias("n_chars"), written(fingerprint("text")).alias("fingerprint"))
 
 
 def shared_passages(left: DataFrame, right: DataFrame) -> DataFrame:

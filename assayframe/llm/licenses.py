@@ -3,10 +3,10 @@
 All pairs of neighbouring words in a document are joined by hash with the pairs
 in the templates.  A copy of a template puts its matches on one diagonal: the
 match's place in the document minus its place in the template is constant.
-Votes are counted per diagonal; neighbouring diagonals, which an inserted or
-missing word splits, are merged; and a span counts if enough of its template's
-pairs voted for it.  A phrase has to match whole, and so has the name of a
-Creative Commons licence.
+Votes are counted per diagonal.  A diagonal with more votes than those near it is
+a copy, and takes in the places that its neighbours add, which an inserted or
+missing word has shifted.  It counts if enough of the template's pairs are there.
+A phrase has to match whole, and so has the name of a licence in a notice.
 """
 
 from __future__ import annotations
@@ -28,16 +28,22 @@ NOTICES = {
     "licensed under the apache license version 2 0": "apache",
     "you may not use this file except in compliance with the license": "apache",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
-    "this work is licensed under the gnu general public license version 3": "gpl",
+    "this work is licensed under the gnu general public license": "gpl",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
     "licensed under cc by 4 0": "cc-by",
     "licensed under cc by sa 4 0": "cc-by-sa",
     "licensed under cc by nc 4 0": "cc-by-nc",
+    "licensed under cc by nd 4 0": "cc-by-nd",
+    "licensed under cc by nc sa 4 0": "cc-by-nc-sa",
+    "licensed under cc by nc nd 4 0": "cc-by-nc-nd",
     "licensed under the mozilla public license version 2 0": "mpl",
 }
 
-#: From this word on a notice has to match whole: one more word there names another licence.
-NAME_FROM = "cc"
+#: From these words on a notice has to match whole: one more word there names another licence.
+NAME_FROM = ("cc", "gnu")
 #: Share of a notice's word pairs that a span must have.
 MIN_COVERAGE = 0.8
 #: Words that may be missing or added inside one copy.
@@ -49,10 +55,10 @@ def template_pairs(spark: SparkSession) -> DataFrame:
     rows = []
     for k, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
         words = text.split()
-        name = words.index(NAME_FROM) if NAME_FROM in words else len(words)
-        bits = [1 << i if i >= name else 0 for i in range(len(words) - 1)]
-        rows += [(k, text in PHRASES, label, len(words), sum(bits), bits[i], i, *pair) for i, pair in enumerate(zip(words, words[1:]))]
-    kind = "template int, phrase boolean, label string, length int, name int, bit int, place int, first string, second string"
+        name = next((i for i, word in enumerate(words) if word in NAME_FROM), len(words))
+        whole = sum(1 << i for i in range(name, len(words) - 1))
+        rows += [(k, text in PHRASES, label, len(words), whole, 1 << i, i, *pair) for i, pair in enumerate(zip(words, words[1:]))]
+    kind = "template int, phrase boolean, label string, length int, name bigint, bit bigint, place int, first string, second string"
     return spark.createDataFrame(rows, kind).withColumn("pair", F.xxhash64("first", "second"))
 
 
@@ -74,16 +80,19 @@ def license_spans(docs: DataFrame) -> DataFrame:
     )
     exact = votes.filter("phrase and votes = length - 1").withColumn("coverage", F.lit(1.0))
 
-    notices = votes.filter(~F.col("phrase"))
-    line = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(line) > DRIFT
+    near = Window.partitionBy("doc_id", "template").orderBy("diagonal").rangeBetween(-DRIFT, DRIFT)
+    strength = F.struct("votes", -F.col("diagonal"))
     merged = (
-        notices.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
-        .withColumn("copy", F.sum("apart").over(line))
-        .groupBy("doc_id", "template", "phrase", "label", "length", "copy")
-        .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("stop").alias("stop"), F.max(F.col("bits") == F.col("name")).alias("named"))
-        .withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / (F.col("length") - 1)))
-        .filter(F.col("named") & (F.col("coverage") >= MIN_COVERAGE) & (F.col("stop") - F.col("start") <= F.col("length") + DRIFT))
+        votes.filter(~F.col("phrase"))
+        .select(
+            *("doc_id", "template", "phrase", "label"),
+            (strength == F.max(strength).over(near)).alias("strongest"),
+            F.max(F.col("bits").bitwiseAND(F.col("name")) == F.col("name")).over(near).alias("named"),
+            F.min("start").over(near).alias("start"),
+            F.max("stop").over(near).alias("stop"),
+            (F.bit_count(F.bit_or("bits").over(near)) / (F.col("length") - 1)).alias("coverage"),
+        )
+        .filter(F.col("strongest") & F.col("named") & (F.col("coverage") >= MIN_COVERAGE))
     )
     columns = ["doc_id", "template", "phrase", "label", "start", "stop", "coverage"]
     return exact.select(columns).union(merged.select(columns))

@@ -10,12 +10,15 @@ those partitions and packed anew, for as long as that saves sequences.
 from __future__ import annotations
 
 import base64
+import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
@@ -33,6 +36,8 @@ END = 0
 #: The split pattern of the byte-level vocabulary and its one special token.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+#: White space of this length is beyond what the split pattern's engine can step back through.
+LONG_SPACE = re.compile(r"\s{10000}")
 
 
 def read_ranks(folder: str) -> dict[bytes, int]:
@@ -48,15 +53,25 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, capacity: in
     (unsigned 32-bit little-endian).  Only the first piece of several may be shorter.
     ``tokenizer_dir`` defaults to the environment's TOKENIZER_DIR.  A null text is empty.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir or os.environ["TOKENIZER_DIR"]))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(folder))
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        rules = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens=SPECIAL)
+        patient = functools.cache(lambda: tokenizers.Tokenizer.from_str(rules.value))  # slower, for any text
+
+        def encoded(text: str) -> list[int]:
+            if LONG_SPACE.search(text):
+                return patient().encode(text, add_special_tokens=False).ids
+            return tokenizer.encode(text, allowed_special="all")
+
         for whole in batches:
             for at in range(0, len(whole), 500):
                 rows = []
                 for doc_id, text in zip(*(c.to_pylist() for c in whole.slice(at, 500).columns)):
-                    ids = np.array(tokenizer.encode(text or "", allowed_special="all") + [END], "<u4")
+                    ids = np.array(encoded(text or "") + [END], "<u4")
                     start = 0
                     for piece, stop in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
                         rows.append((doc_id, piece, start, stop - start, ids[start:stop].tobytes()))

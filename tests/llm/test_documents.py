@@ -121,6 +121,32 @@ def test_anchors_depend_on_their_own_words(spark):
     assert found["shift"] == 13 and found["start"] >= 20 and found["stop"] <= 80 and found["anchors"] == len(inside[0])
 
 
+def closed_syncmers(w):
+    """Runs of six words whose smallest inner pair, by Spark's hash, is the first or last; ``w`` holds (word, pair hash)."""
+    runs = range(len(w) - fingerprints.K + 1)
+    inner = {i: [h for _, h in w[i : i + fingerprints.K - 1]] for i in runs}
+    return [i for i in runs if min(inner[i]) in (inner[i][0], inner[i][-1])]
+
+
+def test_fingerprints_hold_every_anchor(spark):
+    text = prose(random.Random(12), 3000, 10**6)
+    pairs = spark.createDataFrame([(i, *p) for i, p in enumerate(zip(text.split(), [*text.split()[1:], ""]))], "i int, a string, b string")
+    hashed = [(r["a"], r["h"]) for r in pairs.select("i", "a", F.xxhash64("a", "b").alias("h")).orderBy("i").collect()]
+    expected = closed_syncmers(hashed)
+    found = spark.createDataFrame([(text,)], "t string").select(fingerprints.anchors("t")["pos"], fingerprints.fingerprint("t"), fingerprints.written(fingerprints.fingerprint("t"))).first()
+    assert found[0] == expected and len(expected) > 1000
+    assert found[2] == "".join(f"{h % 2**32:08X}" for h in found[1]) and len(found[1]) == len(expected)
+
+
+def test_likeness_needs_anchors_in_the_same_places(spark):
+    rng = random.Random(13)
+    parts = [prose(rng, 12, 10**6) for _ in range(40)]
+    rows = [(" ".join(parts), " ".join(parts[:20] + [prose(rng, 240, 10**6)])), (" ".join(parts), " ".join(w for p in parts for w in [p, "gap"]))]
+    near = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(fingerprints.likeness(fingerprints.fingerprint("a"), fingerprints.fingerprint("b"))).collect()]
+    assert 0.2 < near[0] < 0.45  # half of the anchors are in both: a third of all
+    assert near[1] < 0.6
+
+
 def test_licenses(spark, texts):
     notice = "Licensed under the Apache License, Version 2.0."
     docs = [*texts, "MIT license, mit-License: mit\nlicense", notice, "the General public license", "mit mit license license", f"a {notice} mit license {notice}"]
@@ -146,6 +172,28 @@ def test_creative_commons_licenses(spark):
     assert [out[k] for k in range(6)] == ["cc-by", "cc-by-sa", "cc-by-nc"] * 2
 
 
+def test_notices_next_to_stray_words(spark):
+    notice = "you may not use this file except in compliance with the License"
+    docs = [notice, f"{notice}. The license the license", f"the license the license {notice} with the license", "the license " * 50, "GNU Lesser General Public License", "licensed under CC BY-NC-SA 4.0"]
+    rows = {r["doc_id"]: r for r in licenses.license_labels(table(spark, docs)).collect()}
+    assert [rows[k]["labels"] for k in range(6)] == ["apache", "apache", "apache", "", "gpl,lgpl", "cc-by-nc-sa"]
+    assert licenses.license_labels(table(spark, [])).count() == 0
+
+
+def test_notices_by_exact_alignment(spark):
+    """Copies of notices with one word changed, dropped or added are found; texts with half of the words aren't."""
+    rng = random.Random(14)
+    long = [(n.split(), label) for n, label in licenses.NOTICES.items() if len(n.split()) > 12 and "gnu" not in n]
+    docs, expected = [], []
+    for words_, label in long * 4:
+        at = rng.randrange(1, len(words_) - 1)
+        new = rng.choice([[], ["changed"], [words_[at], "added"]])
+        docs += [" ".join([prose(rng, 30), *words_[:at], *new, *words_[at + 1 :], prose(rng, 30)]), " ".join([prose(rng, 9), *words_[: len(words_) // 2], prose(rng, 9)])]
+        expected += [label, ""]
+    rows = {r["doc_id"]: r["labels"] for r in licenses.license_labels(table(spark, docs)).collect()}
+    assert [rows[k] for k in range(len(docs))] == expected
+
+
 def similarity(a, b):
     shingles = lambda w: Counter(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4)))
     a, b = shingles(a), shingles(b)

@@ -35,6 +35,15 @@ def test_pieces_and_places(spark):
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
+def test_very_long_white_space(spark):
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000]
+    pieces = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for k, text in enumerate(texts):
+        ids = b"".join(r["ids"] for r in sorted(pieces, key=lambda r: r["piece"]) if r["doc_id"] == k)
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_partitions_exchange_what_does_not_fit(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_TASK", 15)
     rng = random.Random(3)
