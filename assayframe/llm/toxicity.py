@@ -4,8 +4,10 @@ The vectors are TF-IDF weights of all words.  Terms that speak for toxicity weig
 more: words, and beginnings of words (which stand for their inflected forms), found
 in significantly more contexts of toxic than of other examples.  A context is
 counted once however many copies of a text repeat it.  Examples with equal vectors
-are one entry of an inverted index.  A search adds up all postings of a text's
-words, so the neighbours are exact.  They vote by distance, and a logistic curve
+are one entry of an inverted index.  A search adds up the postings of a text's rarer
+words.  For common words it first takes the greatest weight in each block of entries:
+only entries that could be among the nearest by this bound are worked out in full, so
+the neighbours are exact.  They vote by distance, and a logistic curve
 fitted on left-out votes turns the vote into a probability.
 """
 
@@ -36,6 +38,8 @@ MIN_SHARE = 0.7
 #: Weight that a telling term has besides its weight as a word.
 EMPHASIS = 100.0
 NEIGHBOURS = 15
+#: Entries that share the maxima of common terms, and the share of all entries from which a term is common.
+BLOCK, COMMON = 4, 0.2
 TOXIC_FROM = 0.7
 
 
@@ -118,31 +122,57 @@ class Examples:
         without = [g for g in entries if not len(g[0])]
         rate = labels.mean() if len(labels) else 0.5
         self.base = (sum(g[3] for g in without) + rate) / (sum(g[2] for g in without) + 1)
-        entries = [g for g in entries if len(g[0])]
+        entries = self._alike_together([g for g in entries if len(g[0])])
         self.size, self.toxic, self.ids = (np.array([g[k] for g in entries]) for k in (2, 3, 4))
         vectors = [self.weights(g[0], g[1]) for g in entries]
         rows = np.repeat(np.arange(len(entries), dtype=np.int32), [len(g[0]) for g in entries])
         terms = np.concatenate([g[0] for g in entries]) if entries else np.zeros(0, np.int64)
         weights = np.concatenate(vectors) if entries else np.zeros(0)
+        held = np.bincount(terms, minlength=len(idf))
+        common = held > COMMON * len(entries)
+        self.column = np.where(common, np.cumsum(common) - 1, -1)  # of a common term in ``full`` and ``most``
+        self.full = np.zeros((len(entries), common.sum()))
+        often = common[terms]
+        self.full[rows[often], self.column[terms[often]]] = weights[often]
+        self.most = np.maximum.reduceat(self.full, np.arange(0, len(entries), BLOCK)) if entries else self.full
+        rows, terms, weights = rows[~often], terms[~often], weights[~often]
         order = np.lexsort((rows, terms))
         self.rows, self.values = rows[order], weights[order]
         self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
         self.known: dict[bytes, tuple] = {}
         self.curve = self._calibrated(entries)
 
+    def _alike_together(self, entries: list) -> list:
+        """Entries by their most frequent term, which tells the language, and by length, so that a block's maxima are close."""
+        held = np.bincount(np.concatenate([g[0] for g in entries]), minlength=len(self.idf)) if entries else None
+        return sorted(entries, key=lambda g: (g[0][np.argmax(held[g[0]])], np.linalg.norm((1 + np.log(g[1])) * self.idf[g[0]]), g[4]))
+
     def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         w = (1 + np.log(counts)) * self.idf[terms]
         return w / np.linalg.norm(w)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, own: int = -1) -> list[tuple[float, int]]:
         """Cosine and entry of the nearest examples; all that tie with the last of ``NEIGHBOURS`` are there."""
+        columns = self.column[terms]
+        common = columns >= 0
+        pull = np.zeros(self.full.shape[1])
+        pull[columns[common]] = weights[common]
+        terms, weights = terms[~common], weights[~common]
         parts = [slice(a, b) for a, b in zip(self.starts[terms], self.starts[terms + 1])]
         pulls = np.repeat(weights, self.starts[terms + 1] - self.starts[terms])
-        pulls *= np.concatenate([self.values[p] for p in parts])
-        cosines = np.bincount(np.concatenate([self.rows[p] for p in parts]), pulls, len(self.size))
+        if len(pulls):
+            pulls *= np.concatenate([self.values[p] for p in parts])
+            cosines = np.bincount(np.concatenate([self.rows[p] for p in parts]), pulls, len(self.size))
+        else:
+            cosines = np.zeros(len(self.size))
+        bounds = cosines + np.repeat(self.most @ pull, BLOCK)[: len(cosines)]
+
         most = min(NEIGHBOURS + 1, len(cosines))  # one of them may be ``own``
-        least = -np.partition(-cosines, most - 1)[most - 1]
-        near = np.flatnonzero((cosines > 0) & (cosines >= least - 1e-9))
+        last_of = lambda values: -np.partition(-values, most - 1)[most - 1]
+        likely = np.argpartition(-bounds, min(4 * most, len(bounds)) - 1)[: 4 * most]
+        near = np.flatnonzero(bounds >= last_of(cosines[likely] + self.full[likely] @ pull) - 1e-9)
+        cosines[near] += self.full[near] @ pull
+        near = near[(cosines[near] > 0) & (cosines[near] >= last_of(cosines[near]) - 1e-9)]
         near = near[np.argsort(-cosines[near], kind="stable")]
         left = self.size[near] - (near == own)
         last = np.searchsorted(np.cumsum(left), NEIGHBOURS)
