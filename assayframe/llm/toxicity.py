@@ -60,6 +60,13 @@ def telling_terms(sample: DataFrame) -> list[str]:
     return sorted(r["term"] for r in counts.filter((a >= MIN_SHARE * n) & (a > n * rate) & (ratio >= MIN_RATIO)).collect())
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and how often each occurs."""
+    keys = np.sort(keys)
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[starts], np.diff(np.append(starts, len(keys)))
+
+
 class Terms:
     """Counts of terms in texts.
 
@@ -74,38 +81,44 @@ class Terms:
         hashes = np.concatenate([np.zeros(0, np.uint64), *(part[2] for part in hashed_tokens(pa.array(telling, pa.string())))])
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
-        self.words = np.sort(words)
-        self.other = self.size + 1 + len(words)
+        self.maybe = np.zeros(2**16, bool)  # by the last bits of a hash, whether a telling term has them
+        self.maybe[hashes & np.uint64(2**16 - 1)] = True
+        self.words = np.unique(words >> np.uint64(20))
+        self.other = self.size + 1 + len(self.words)
 
     def counts(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text the numbers of the terms that it has, and how often."""
         none = np.zeros(0, np.int64)
         found = [(none, none)] * len(texts)
+        known = np.append(self.words, np.uint64(2**64 - 1))
         for row, places, words, beginnings in hashed_tokens(texts, stems=self.stems):
             lengths = np.diff(places)
-            distinct, which = np.unique(words, return_inverse=True)
-            numbers = self.other + np.arange(len(distinct))
-            at = np.searchsorted(self.words, distinct)
-            known = np.flatnonzero(np.append(self.words, np.uint64(0))[at] == distinct)
-            known = known[at[known] < len(self.words)]
-            numbers[known] = self.size + 1 + at[known]
-            span = self.other + len(distinct)
             rows = np.repeat(np.arange(len(lengths)), lengths)
-            keys = [rows * span + numbers[which]]
+            # One sort brings equal words of a text together: the row, then 44 bits of hash.
+            keys, counts = distinct(rows.astype(np.uint64) << np.uint64(44) | words >> np.uint64(20))
+            hashes = keys & np.uint64(2**44 - 1)
+            at = np.searchsorted(self.words, hashes)
+            terms = np.where(known[at] == hashes, self.size + 1 + at, self.other)
+            bounds = np.searchsorted(keys, np.arange(len(lengths) + 1, dtype=np.uint64) << np.uint64(44))
+            for k in np.flatnonzero(lengths):
+                found[row + k] = terms[bounds[k] : bounds[k + 1]], counts[bounds[k] : bounds[k + 1]]
+
+            telling = []
             for k, tokens in enumerate([words, *beginnings] if self.size else []):
-                at = np.minimum(np.searchsorted(self.hashes, tokens), self.size - 1)
-                hit = self.hashes[at] == tokens
+                hit = np.flatnonzero(self.maybe[tokens & np.uint64(2**16 - 1)])
+                at = np.minimum(np.searchsorted(self.hashes, tokens[hit]), self.size - 1)
+                right = self.hashes[at] == tokens[hit]
                 if k:  # a word that is no longer than its beginning was counted before
-                    hit &= tokens != words
-                keys += [rows[hit] * span + self.order[at[hit]], np.unique(rows[hit]) * span + self.size]
-            keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-            rows, terms = np.divmod(keys, span)
-            for k in np.flatnonzero(terms == self.size):
-                counts[k] = 1 << int(lengths[rows[k]]).bit_length()
-            terms = np.minimum(terms, self.other)
+                    right &= tokens[hit] != words[hit]
+                telling.append(rows[hit[right]] * self.size + self.order[at[right]])
+            keys, counts = distinct(np.concatenate([none, *telling]))
+            rows, terms = np.divmod(keys, max(self.size, 1))
             starts = np.flatnonzero(np.diff(rows, prepend=-1))
             for a, b in zip(starts, [*starts[1:], len(keys)]):
-                found[row + rows[a]] = terms[a:b], counts[a:b]
+                k = rows[a]
+                others = found[row + k]
+                length = 1 << int(lengths[k]).bit_length()
+                found[row + k] = np.concatenate([terms[a:b], [self.size], others[0]]), np.concatenate([counts[a:b], [length], others[1]])
         return found
 
 
@@ -158,8 +171,9 @@ class Examples:
         pull = np.zeros(self.full.shape[1])
         pull[columns[common]] = weights[common]
         terms, weights = terms[~common], weights[~common]
-        parts = [slice(a, b) for a, b in zip(self.starts[terms], self.starts[terms + 1])]
-        pulls = np.repeat(weights, self.starts[terms + 1] - self.starts[terms])
+        starts, stops = self.starts[terms], self.starts[terms + 1]
+        parts = [slice(a, b) for a, b in zip(starts.tolist(), stops.tolist()) if a < b]
+        pulls = np.repeat(weights, stops - starts)
         if len(pulls):
             pulls *= np.concatenate([self.values[p] for p in parts])
             cosines = np.bincount(np.concatenate([self.rows[p] for p in parts]), pulls, len(self.size))
