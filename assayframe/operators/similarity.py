@@ -1,35 +1,30 @@
 """Pairs of structures with nearly the same weighted feature sets.
 
 Similarity is weighted Jaccard over count maps: the sum of per-feature
-minima over the sum of maxima.  Expanding a feature of count ``c`` into
-``c`` distinct tokens turns it into plain set Jaccard, which MinHash
-estimates (Broder 1997).  Candidates come from banded signatures
-(Leskovec, Rajaraman and Ullman, ch. 3): ``BANDS`` bands of ``ROWS``
-minima each; two structures are candidates when one band agrees.  With
-10 bands of 5, a pair at similarity 0.9 is found with probability
-1 - (1 - 0.9^5)^10, above 0.9999, and a pair at 0.5 only with 0.27.
-
-Every candidate is verified exactly from the two maps, so reported
-similarities are exact.  The only shuffles are the MinHash aggregation
-(map-side partial ``min``), the band self-join on (band, signature) and
-the two lookups of the candidates' maps.  A band bucket holds structures
-whose sampled features agree; pairs inside it are candidates by design.
-A bucket of ``m`` structures is salted into ``ceil(m / SPLIT_ROWS)``
-parts: each structure takes one part by hash on the left side of the
-self-join and is repeated in every part on the right, so every pair of
-the bucket is still formed exactly once, spread over that many tasks.
+minima over the sum of maxima.  It is never above the smaller total count
+over the larger, so structures are compared only with those of about the
+same total, part by part (``count_maps``).  Every pair is found, its
+similarity is exact, and pairs are never shuffled: a part's structures
+travel once for each part they are compared with.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BANDS = 10
-ROWS = 5
+from assayframe.functions.shipping import ship_by_value
+from assayframe.operators.count_maps import PART, TILE, compared, in_parts, parts_of, two_sides
+from assayframe.sources import tables as TB
+
+ship_by_value(__name__)
+
 THRESHOLD = 0.9
-# Bucket members per salted part of the band self-join.
-SPLIT_ROWS = 1000
 
 
 def weighted_jaccard(a: Column, b: Column) -> Column:
@@ -49,55 +44,30 @@ def weighted_jaccard(a: Column, b: Column) -> Column:
     return F.when(hi > 0, lo.cast("double") / hi.cast("double"))
 
 
-def minhash_signatures(featured: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """(structure_key, band, signature) for structures with a nonempty feature map."""
-    counts = featured.select("structure_key", F.explode("features").alias("feature", "count")).where(
-        F.col("count") > 0
-    )
-    tokens = counts.select(
-        "structure_key", "feature", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy")
-    ).select("structure_key", F.concat_ws("#", F.col("feature"), F.col("copy").cast("string")).alias("token"))
-    n = bands * rows
-    minima = tokens.groupBy("structure_key").agg(
-        *[F.min(F.xxhash64(F.lit(i), F.col("token"))).alias(f"h{i}") for i in range(n)]
-    )
-    band_sigs = F.array(
-        *[
-            F.struct(
-                F.lit(j).alias("band"),
-                F.xxhash64(*[F.col(f"h{j * rows + r}") for r in range(rows)]).alias("signature"),
-            )
-            for j in range(bands)
-        ]
-    )
-    return minima.select("structure_key", F.inline(band_sigs))
+def _alike(threshold: float) -> Callable:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left, tiles, right, others = two_sides(batches, TILE)
+        keys, other_keys = (pa.concat_arrays(side["structure_key"].chunks) for side in (left, right))
+        for i in range(len(tiles.starts)):
+            for j in np.flatnonzero(others.bounds(tiles, i) >= threshold):
+                if tiles is others and j < i:
+                    continue
+                similarity = tiles.similarities(i, others, j)
+                near = similarity >= threshold
+                a, b = np.nonzero(np.triu(near, 1) if tiles is others and i == j else near)
+                ends = keys.take(pa.array(a + tiles.starts[i])), other_keys.take(pa.array(b + others.starts[j]))
+                columns = [pc.min_element_wise(*ends), pc.max_element_wise(*ends), pa.array(similarity[a, b])]
+                yield pa.RecordBatch.from_arrays(columns, ["structure_a", "structure_b", "similarity"])
 
+    return pairs
 
-def similar_structures(
-    featured: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS, split_rows: int = SPLIT_ROWS
-) -> DataFrame:
-    """Pairs a < b of structure_key with weighted Jaccard >= ``threshold``."""
-    sigs = minhash_signatures(featured, bands, rows)
-    sizes = sigs.groupBy("band", "signature").agg(F.count(F.lit(1)).alias("m"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(split_rows))).cast("int")
-    sized = sigs.join(sizes, ["band", "signature"]).withColumn("parts", parts)
-    a = sized.withColumn("salt", F.pmod(F.xxhash64("structure_key"), F.col("parts")).cast("int")).alias("a")
-    b = sized.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("b")
-    candidates = (
-        a.join(
-            b,
-            (F.col("a.band") == F.col("b.band"))
-            & (F.col("a.signature") == F.col("b.signature"))
-            & (F.col("a.salt") == F.col("b.salt")),
-        )
-        .where(F.col("a.structure_key") < F.col("b.structure_key"))
-        .select(F.col("a.structure_key").alias("structure_a"), F.col("b.structure_key").alias("structure_b"))
-        .distinct()
-    )
-    maps = featured.select("structure_key", "features")
-    scored = (
-        candidates.join(maps.withColumnRenamed("structure_key", "structure_a").withColumnRenamed("features", "fa"), "structure_a")
-        .join(maps.withColumnRenamed("structure_key", "structure_b").withColumnRenamed("features", "fb"), "structure_b")
-        .select("structure_a", "structure_b", weighted_jaccard(F.col("fa"), F.col("fb")).alias("similarity"))
-    )
-    return scored.where(F.col("similarity") >= F.lit(threshold))
+
+def similar_structures(featured: DataFrame, threshold: float = THRESHOLD, split_rows: int = PART) -> DataFrame:
+    """Pairs a < b of structure_key with weighted Jaccard >= ``threshold``; ``split_rows`` structures make one part."""
+    features = F.map_filter("features", lambda name, n: n > 0).alias("features")
+    counted = featured.select("structure_key", features).where(F.size("features") > 0)
+    placed = TB.materialize(in_parts(counted, "structure_key", threshold, split_rows))
+    parts = parts_of(placed)
+    others = parts.withColumnsRenamed({"level": "other_level", "part": "other_part"})
+    pairs = parts.join(others, F.expr("other_level = level + 1 or other_level = level and other_part >= part"))
+    return compared(placed, placed, pairs, _alike(threshold), "structure_a string, structure_b string, similarity double")

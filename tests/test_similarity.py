@@ -60,3 +60,16 @@ def test_salted_buckets_give_the_same_pairs(spark):
     assert set(itertools.combinations(sorted(k for k in maps if k.startswith("c")), 2)) <= set(whole)
     assert pairs(1) == whole
     assert pairs(2) == whole
+
+
+def test_all_pairs_are_found_across_parts_and_tiles(spark, monkeypatch):
+    monkeypatch.setattr(SM, "TILE", 7)
+    rng = random.Random(9)
+    maps = {f"s{i:03d}": {n: rng.randint(1, 6) for n in rng.sample(["C-C:1", "C-N:1", "C-O:2", "N-N:1"], 3)} for i in range(300)}
+    df = spark.createDataFrame(list(maps.items()), "structure_key string, features map<string,int>")
+    truth = {p: exact(maps[p[0]], maps[p[1]]) for p in itertools.combinations(sorted(maps), 2)}
+    found = SM.similar_structures(df, split_rows=50)
+    assert {(r["structure_a"], r["structure_b"]): r["similarity"] for r in found.collect()} == {p: s for p, s in truth.items() if s >= 0.9}
+    # Pairs outnumber structures by far, so they must not be moved between tasks.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan[: plan.index("FlatMapGroupsInArrow")] and "Aggregate" not in plan[: plan.index("FlatMapGroupsInArrow")]
