@@ -1,73 +1,57 @@
 """The most similar structures of one set for every structure of another, by exact search.
 
-Similarity is the weighted Jaccard of two feature maps.  A map's features fall into a
-few groups by hash.  Adding up the counts of a group can only make two maps look more
-alike, so the group sums bound the similarity from above.  Maps with about the same sums
-form a cell, and a cell's smallest and largest sums bound all of its maps at once.
-
-Some maps of the most promising cells first give each query a similarity that its
-last neighbour must reach.  Then it is compared with the cells whose bound reaches
-that, and with nothing else.  Equal maps are compared once.
+Similarity is the weighted Jaccard of two feature maps.  Equal maps are compared once.
+Each part of the queries meets each part of the candidates in a task (``count_maps``),
+which compares a few queries with the most promising candidates first and stops
+when no others can be as similar as the neighbours found so far.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayframe.functions.shipping import ship_by_value
-from assayframe.operators.similarity import weighted_jaccard
+from assayframe.operators.count_maps import PART, compared, in_parts, parts_of, two_sides
 from assayframe.sources import tables as TB
 
 ship_by_value(__name__)
 
-#: Groups of features, and steps into which a group's sums are divided whenever they double.
-GROUPS, STEPS = 4, 2
-#: Maps of a cell that are tried for a first threshold, and maps that one task compares with a query.
-LEADERS, PART = 32, 1000
-
-
-def _sums(features: Column) -> Column:
-    counts = lambda g: F.map_values(F.map_filter(features, lambda name, n: F.pmod(F.xxhash64(name), F.lit(GROUPS)) == g))
-    return F.array(*(F.aggregate(counts(g), F.lit(0).cast("bigint"), lambda total, n: total + n) for g in range(GROUPS)))
-
-
-def _cell(sums: Column) -> Column:
-    """Number of the cell of a map with these sums; a structure of a thousand bonds knows a few thousand cells."""
-    step = lambda n: F.floor(F.log2(n + F.lit(1.0)) * STEPS)
-    return F.aggregate(sums, F.lit(0).cast("bigint"), lambda cell, n: cell * 256 + step(n))
-
-
-class Cells:
-    """Bounds of all cells, in memory: their number depends on the range of counts, not on the rows."""
-
-    def __init__(self, rows: pa.Table, enough: int) -> None:
-        self.cell, self.maps, self.keys = (rows[c].to_numpy() for c in ("cell", "maps", "keys"))
-        self.low, self.high = (np.array(rows[c].to_pylist(), np.int64).reshape(-1, GROUPS) for c in ("low", "high"))
-        self.enough = enough
-
-    def bounds(self, sums: np.ndarray) -> np.ndarray:
-        most = np.maximum(sums, self.low).sum(axis=1)
-        return np.where(most > 0, np.minimum(sums, self.high).sum(axis=1) / np.maximum(most, 1), 1.0)
-
-    def first(self, sums: pa.Array) -> pa.Array:
-        """The cells with the greatest bounds that hold enough structures together."""
-        found = []
-        for row in sums.to_pylist():
-            order = np.argsort(-self.bounds(np.array(row)), kind="stable")
-            n = int(np.searchsorted(np.cumsum(self.keys[order]), self.enough)) + 1
-            found.append(self.cell[order[:n]])
-        return pa.array(found, pa.list_(pa.int64()))
-
-    def reached(self, sums: pa.Array, least: pa.Array) -> pa.Array:
-        """Each part of each cell whose bound reaches ``least``."""
-        found = []
-        for row, limit in zip(sums.to_pylist(), least.to_pylist()):
-            near = np.flatnonzero(self.bounds(np.array(row)) >= limit - 1e-12)
-            found.append([{"cell": int(self.cell[i]), "part": p} for i in near for p in range(-(-int(self.maps[i]) // PART))])
-        return pa.array(found, pa.list_(pa.struct([("cell", pa.int64()), ("part", pa.int32())])))
+#: Maps of which one has this share of the other's total count may be in one part.
+LEVEL = 0.5
+#: Maps that are compared at once; the most promising ones lead, and their similarities rule out others.
+LEADERS = 256
+
+
+def _nearest(most: int) -> Callable:
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, tiles, candidates, others = two_sides(batches, LEADERS)
+        ids, other_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
+        for i in range(len(tiles.starts)):
+            own = ids[tiles.rows(i)]
+            least = np.full(len(own), -1.0)
+            row, other, similarity = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+            bounds = others.bounds(tiles, i)
+            for j in np.argsort(-bounds, kind="stable"):
+                if bounds[j] < least.min():
+                    break
+                found = tiles.similarities(i, others, j)
+                a, b = np.nonzero(found >= least[:, None])
+                row, other = np.append(row, a), np.append(other, other_ids[others.rows(j)][b])
+                similarity = np.append(similarity, found[a, b])
+                order = np.lexsort((other, -similarity, row))
+                row, other, similarity = row[order], other[order], similarity[order]
+                place = np.arange(len(row)) - np.searchsorted(row, row)
+                last = place == most - 1
+                least[row[last]] = similarity[last]
+                row, other, similarity = (x[place < most] for x in (row, other, similarity))
+            yield pa.RecordBatch.from_arrays([pa.array(own[row]), pa.array(other), pa.array(similarity)], ["id", "other", "similarity"])
+
+    return best
 
 
 def nearest_structures(featured: DataFrame, is_query: Column, is_candidate: Column, most: int = 5) -> DataFrame:
@@ -80,40 +64,23 @@ def nearest_structures(featured: DataFrame, is_query: Column, is_candidate: Colu
     entries = F.array_sort(F.map_entries(F.map_filter("features", lambda name, n: n > 0))).alias("entries")
     structures = TB.materialize(featured.select("structure_key", entries, is_query.alias("query"), is_candidate.alias("candidate")))
     features = F.map_from_entries("entries").alias("features")
-    vectors = lambda maps: maps.withColumn("features", features).withColumn("sums", _sums(F.col("features")))
 
     # Of structures with equal maps no more can be neighbours than are asked for, and the query itself.
     one_map = Window.partitionBy("entries").orderBy("structure_key")
     some = structures.where("candidate").withColumn("place", F.row_number().over(one_map)).where(F.col("place") <= most + 1)
-    maps = vectors(some.groupBy("entries").agg(F.sort_array(F.collect_list("structure_key")).alias("keys")))
-    maps = TB.materialize(maps.withColumn("cell", _cell(F.col("sums"))))
-    edges = [F.array(*(f(F.col("sums")[g]) for g in range(GROUPS))).alias(name) for f, name in ((F.min, "low"), (F.max, "high"))]
-    cells = maps.groupBy("cell").agg(F.count("*").alias("maps"), F.sum(F.size("keys")).alias("keys"), *edges).toArrow()
-    if not len(cells):
-        return featured.sparkSession.createDataFrame([], "structure_key string, rank int, neighbour string, similarity double")
-    bounds = Cells(cells, most + 1)
-    parts = F.map_from_arrays(F.lit(cells["cell"].to_pylist()), F.lit([-(-n // PART) for n in cells["maps"].to_pylist()]))
-    maps = maps.withColumn("part", F.pmod(F.xxhash64("entries"), parts[F.col("cell")]).cast("int"))
-
-    queries = TB.materialize(vectors(structures.where("query").select("entries").distinct()).withColumn("id", F.monotonically_increasing_id()))
-    likeness = F.coalesce(weighted_jaccard(F.col("features"), F.col("other")), F.lit(1.0)).alias("similarity")
-    others = maps.select("cell", "part", "keys", F.col("features").alias("other"))
-
-    biggest = Window.partitionBy("cell").orderBy(F.desc(F.size("keys")), F.xxhash64("entries"))
-    leaders = maps.withColumn("place", F.row_number().over(biggest)).where(F.col("place") <= LEADERS)
-    leaders = leaders.select("cell", F.size("keys").alias("n"), F.col("features").alias("other"))
-    tried = queries.select("id", "features", F.explode(F.arrow_udf(bounds.first, "array<bigint>")("sums")).alias("cell")).join(leaders, "cell")
-    held = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("similarity")))
-    tried = tried.select("id", "n", likeness).withColumn("held", held).where(F.col("held") > most)
-    least = tried.groupBy(F.col("id").alias("tried_id")).agg(F.max("similarity").alias("least"))
-
-    reached = F.arrow_udf(bounds.reached, "array<struct<cell:bigint,part:int>>")("sums", F.coalesce("least", F.lit(-1.0)))
-    asked = TB.materialize(queries.join(least, F.col("id") == F.col("tried_id"), "left").select("id", "features", F.coalesce("least", F.lit(-1.0)).alias("least"), F.inline(reached)))
-    near = asked.join(others, ["cell", "part"]).select("id", "keys", "least", likeness).where("similarity >= least")
-    best = Window.partitionBy("id").orderBy(F.desc("similarity"), F.col("keys")[0])
+    maps = some.groupBy("entries").agg(F.sort_array(F.collect_list("structure_key")).alias("keys"))
+    # Ids follow the order of keys, so that they decide between equal similarities.
+    maps = TB.materialize(maps.orderBy(F.col("keys")[0]).select(F.monotonically_increasing_id().alias("id"), "keys", features))
+    queries = TB.materialize(structures.where("query").select("entries").distinct().select(F.monotonically_increasing_id().alias("id"), "entries"))
+
+    left, right = (TB.materialize(in_parts(rows, "id", LEVEL, PART)) for rows in (queries.select("id", features), maps.select("id", "features")))
+    pairs = parts_of(left).crossJoin(parts_of(right).withColumnsRenamed({"level": "other_level", "part": "other_part"}))
+    near = compared(left, right, pairs, _nearest(most + 1), "id bigint, other bigint, similarity double")
+    best = Window.partitionBy("id").orderBy(F.desc("similarity"), "other")
     near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= most + 1)
+    near = near.join(maps.select(F.col("id").alias("other"), "keys"), "other")
 
-    own = structures.where("query").select("structure_key", "entries").join(queries.select("entries", "id"), "entries").select("structure_key", "id")
-    pairs = own.join(near, "id").select("structure_key", "similarity", F.explode("keys").alias("neighbour")).where("neighbour != structure_key")
+    own = structures.where("query").select("structure_key", "entries").join(queries, "entries").select("structure_key", "id")
+    found = own.join(near, "id").select("structure_key", "similarity", F.explode("keys").alias("neighbour")).where("neighbour != structure_key")
     ranks = Window.partitionBy("structure_key").orderBy(F.desc("similarity"), "neighbour")
-    return pairs.withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= most).select("structure_key", "rank", "neighbour", "similarity")
+    return found.withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= most).select("structure_key", "rank", "neighbour", "similarity")

@@ -52,3 +52,12 @@ def test_few_candidates(spark):
     assert found == [("a", 1, "c", 0.5), ("a", 2, "b", 0.0), ("c", 1, "b", 0.0)]
     assert nearest.nearest_structures(table, has(2), has(7)).count() == 0
     assert nearest.nearest_structures(table, has(7), has(0)).count() == 0
+
+
+def test_structures_are_not_joined_with_each_candidate(spark):
+    rows = [(f"s{k:03}", {"C-C:1": k % 40 + 1, "C-O:1": k % 7 + 1}, [0, 2]) for k in range(300)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    has = lambda n: F.array_contains("fold", n)
+    plan = nearest.nearest_structures(table, has(2), has(0))._jdf.queryExecution().sparkPlan().toString()
+    # One grouped comparison of whole parts, not a similarity expression for every pair of rows.
+    assert "FlatMapGroupsInArrow" in plan and "map_zip_with" not in plan
