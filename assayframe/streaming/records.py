@@ -134,10 +134,15 @@ def _first_of_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     """The earliest row of a key that no earlier batch had; else nothing."""
     if state.exists:
         return
-    order = ["staged_at", "record_key"]
-    first = pd.concat(pdf.nsmallest(1, order) for pdf in batches).nsmallest(1, order)
+    first = None
+    for pdf in batches:
+        # Most keys have a single row, for which sorting a frame would cost far more than all else.
+        top = pdf if len(pdf) == 1 else pdf.nsmallest(1, ["staged_at", "record_key"])
+        time = top["staged_at"].iat[0], top["record_key"].iat[0]
+        if first is None or time < first[0]:
+            first = time, top
     state.update((True,))
-    yield first[["record_key", "source", "staged_at", "record"]]
+    yield first[1][["record_key", "source", "staged_at", "record"]]
 
 
 def start_first_delivery(stream: DataFrame, output_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
