@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from assayframe.operators import compounds as CP
 from assayframe.operators import consolidate as CS
 from assayframe.sources import tables as TB
@@ -63,3 +65,22 @@ def test_structure_table_survives_a_batch_that_stopped_half_way(spark, tmp_path,
     wanted = CS.flatten_by_structure(CP.extract_compounds(records, manifest), assays)
     assert sorted(map(str, S.current_structures(spark, out).collect())) == sorted(map(str, wanted.collect())) != []
     assert TB.read_table(spark, out, "quarantine").count() == 2
+
+
+def test_a_batch_of_one_file_is_dealt_over_all_cores(spark, tmp_path, monkeypatch):
+    manifest = spark.createDataFrame([("t.sdf", 0, "ID")], "source string, fold int, id_property string")
+    sheet = spark.createDataFrame([("T2", "SR-B", 1)], "mol_id string, assay_id string, activity int")
+    cores = spark.sparkContext.defaultParallelism
+    text = record("a", *ETHANOL, [("ID", "T1"), ("NR-A", "0")])
+    deliver(spark, f"{tmp_path}/landing", "1", [(k, "t.sdf", 1, text) for k in range(3 * cores)])
+    shares, known = [], S.known_records
+
+    def seen(records, manifest):
+        shares.append([r["count"] for r in records.groupBy(F.input_file_name()).count().collect()])
+        return known(records, manifest)
+
+    monkeypatch.setattr(S, "known_records", seen)
+    stream = S.read_landing(spark, f"{tmp_path}/landing/*", S.RECORD_SCHEMA)
+    S.start_structure_upsert(stream, sheet, manifest, f"{tmp_path}/a", f"{tmp_path}/a-checkpoint", available_now=True).awaitTermination()
+    S.start_ingest(stream, manifest, f"{tmp_path}/b", f"{tmp_path}/b-checkpoint", available_now=True).awaitTermination()
+    assert shares == [[3] * cores] * 2
