@@ -105,11 +105,12 @@ def known_records(records: DataFrame, manifest: DataFrame) -> tuple[DataFrame, D
 
 
 def ingest_batch(records: DataFrame, manifest: DataFrame) -> dict[str, DataFrame]:
-    """compounds and labels of valid records of known sources; the rest quarantined."""
+    """compounds and labels of valid records of known sources, from one parse; the rest quarantined."""
     known, quarantine = known_records(records, manifest)
+    parsed = TB.materialize(CP.compound_records(known, manifest).select(*CP.COMPOUND_COLUMNS, "labels"))
     return {
-        "compounds": CP.extract_compounds(known, manifest),
-        "labels": CP.extract_record_labels(known, manifest),
+        "compounds": parsed.select(*CP.COMPOUND_COLUMNS),
+        "labels": parsed.select("mol_id", F.inline("labels")),
         "quarantine": quarantine,
     }
 

@@ -84,3 +84,13 @@ def test_a_batch_of_one_file_is_dealt_over_all_cores(spark, tmp_path, monkeypatc
     S.start_structure_upsert(stream, sheet, manifest, f"{tmp_path}/a", f"{tmp_path}/a-checkpoint", available_now=True).awaitTermination()
     S.start_ingest(stream, manifest, f"{tmp_path}/b", f"{tmp_path}/b-checkpoint", available_now=True).awaitTermination()
     assert shares == [[3] * cores] * 2
+
+
+def test_a_batch_is_parsed_once_for_compounds_and_labels(spark):
+    manifest = spark.createDataFrame([("t.sdf", 0, "ID")], "source string, fold int, id_property string")
+    rows = [(1, "t.sdf", record("a", *ETHANOL, [("ID", "T1"), ("NR-A", "0")]))]
+    tables = S.ingest_batch(spark.createDataFrame(rows, "record_key bigint, source string, record string"), manifest)
+    assert [tuple(r) for r in tables["labels"].collect()] == [("T1", "NR-A", 0)]
+    assert [(r["mol_id"], r["fold"]) for r in tables["compounds"].collect()] == [("T1", 0)]
+    for name in ("compounds", "labels"):
+        assert "M  END" not in tables[name]._jdf.queryExecution().optimizedPlan().toString()
