@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from assayframe.__main__ import main
 from assayframe.plans import jobs as J
@@ -70,3 +71,13 @@ def test_combined_run_checks_every_target_first(spark, tmp_path):
     with pytest.raises(FileExistsError):
         J.ingest_and_consolidate(spark, None, None, None, given[1])
     assert [p.name for p in (tmp_path / "out").iterdir()] == ["flattened.parquet"]
+
+
+def test_records_of_one_file_are_dealt_over_all_cores(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    (tmp_path / "t.sdf").write_text(record("a", *ETHANOL, [("ID", "T1")]) * (3 * cores))
+    (tmp_path / "labels.txt").write_text("id\tSR-B\nT1\t1\n")
+    manifest = spark.createDataFrame([("t.sdf", 0, "ID")], "source string, fold int, id_property string")
+    monkeypatch.setattr(J, "ingest", lambda spark, records, *_, **__: records)
+    records = J.ingest_files(spark, str(tmp_path), manifest, f"{tmp_path}/out")
+    assert [r["count"] for r in records.groupBy(F.input_file_name()).count().collect()] == [3] * cores
