@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from assayframe.functions import columns as C
 from assayframe.sources import tables as TB
 
 RECORD_END = "\n$$$$"
@@ -100,11 +101,13 @@ def read_structure_files(spark: SparkSession, path: str) -> DataFrame:
     # The bytes that no piece holds tell whether a file's last piece was closed.
     unread = F.first("size") - F.sum("bytes") - (F.count("*") - 1) * len(RECORD_END)
     ends = pieces.groupBy("file").agg(F.first("source").alias("source"), F.min("at").alias("first"), F.max("at").alias("last"), (unread >= len(RECORD_END)).alias("closed"))
-    pieces = pieces.drop("source").join(ends, "file").withColumn("starts", F.col("starts") | (F.col("at") == F.col("first")))
+    ends = TB.materialize(ends)
+    # A join by file would otherwise bring all text of a file to one task.
+    pieces = C.join_small(pieces.drop("source"), ends, "file").withColumn("starts", F.col("starts") | (F.col("at") == F.col("first")))
     if pieces.filter("not starts").isEmpty():
         pieces = pieces.withColumn("first_at", F.col("at"))
     else:
-        pieces = _rejoined(pieces).join(ends, "file")
+        pieces = C.join_small(_rejoined(pieces), ends, "file")
     open_end = (F.col("at") == F.col("last")) & ~F.col("closed")
     body = F.when(F.col("first_at") == F.col("first"), F.col("value")).otherwise(F.expr("substring(value, 2)"))
     record = F.when(open_end, F.regexp_replace(body, r"\n\z", "")).otherwise(body)

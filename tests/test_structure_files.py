@@ -36,6 +36,17 @@ def test_records_do_not_depend_on_splits_or_line_ends(spark, tmp_path, line_end,
             spark.conf.set(k, v)
 
 
+def test_the_text_of_a_file_is_never_brought_to_one_task(spark, tmp_path):
+    (tmp_path / "a.sdf").write_text("\n$$$$\n".join(r for r in RECORDS if "$$$$" not in r))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for files that are too large to be sent around
+        plan = SF.read_structure_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def delivery(folder, label="1"):
     folder.mkdir()
     (folder / "train.sdf").write_text(record("a", *ETHANOL, [("ID", "T1"), ("NR-AR", label)]) + record("bad", *ETHANOL, end="M  EDN"))
