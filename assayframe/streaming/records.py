@@ -121,7 +121,7 @@ def start_ingest(
     """Append compounds, record labels and quarantined records as records arrive."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = TB.dealt(batch)
+        records = TB.dealt(batch, R.checked_records)
         for name, df in ingest_batch(records, manifest).items():
             write_batch(df, output_dir, name, batch_id)
 
@@ -217,7 +217,7 @@ def start_structure_upsert(
         UP.add_rows(store, spark.createDataFrame([], UP.SCHEMAS["compounds"]), sheet_assays.withColumn("day", F.lit(None).cast("date")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known, quarantine = known_records(TB.dealt(batch), manifest)
+        known, quarantine = known_records(TB.dealt(batch, R.checked_records), manifest)
         write_batch(quarantine, output_dir, "quarantine", batch_id)
         UP.add_deliveries(store, known, manifest)
 

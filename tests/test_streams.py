@@ -86,6 +86,24 @@ def test_a_batch_of_one_file_is_dealt_over_all_cores(spark, tmp_path, monkeypatc
     assert shares == [[3] * cores] * 2
 
 
+def test_a_batch_is_checked_once(spark, tmp_path, monkeypatch):
+    manifest = spark.createDataFrame([("t.sdf", 0, "ID")], "source string, fold int, id_property string")
+    good, bad = record("a", *ETHANOL, [("ID", "T1")]), record("b", *ETHANOL, end="M  EDN")
+    deliver(spark, f"{tmp_path}/landing", "1", [(1, "t.sdf", 1, good), (2, "t.sdf", 1, bad), (3, "other", 1, good)])
+    plans, write = {}, S.write_batch
+
+    def written(df, output_dir, name, batch_id):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, output_dir, name, batch_id)
+
+    monkeypatch.setattr(S, "write_batch", written)
+    stream = S.read_landing(spark, f"{tmp_path}/landing/*", S.RECORD_SCHEMA)
+    S.start_ingest(stream, manifest, f"{tmp_path}/out", f"{tmp_path}/checkpoint", available_now=True).awaitTermination()
+    assert "V2000" not in plans["quarantine"]
+    rows = S.read_log(spark, f"{tmp_path}/out", "quarantine").collect()
+    assert sorted((r["record_key"], r["reason"], r["record"]) for r in rows) == [(2, "missing_end", bad), (3, "unknown_source", good)]
+
+
 def test_a_batch_is_parsed_once_for_compounds_and_labels(spark):
     manifest = spark.createDataFrame([("t.sdf", 0, "ID")], "source string, fold int, id_property string")
     rows = [(1, "t.sdf", record("a", *ETHANOL, [("ID", "T1"), ("NR-A", "0")]))]
