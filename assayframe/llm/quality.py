@@ -25,6 +25,8 @@ from assayframe.sources.tables import read_table
 ship_by_value(__name__)
 
 BUCKETS, DIMS = 2**15, 32
+#: Words whose whole vectors are in memory together.
+WORDS_AT_ONCE = 2**14
 #: Labelled documents that the network learns from, at most.
 MAX_EXAMPLES = 20_000
 HIDDEN, EPOCHS, BATCH, RATE = 32, 60, 128, 3e-3
@@ -63,22 +65,31 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """A row for each text: mean and spread of its words' vectors and of the steps between words."""
+    """A row for each text: mean and spread of its words' vectors and of the steps between words.
+
+    It takes one dimension or some words at a time: the vectors of all words at once
+    would need a hundred times the memory of the texts.
+    """
     out = np.zeros((len(texts), 3 * DIMS + 3), np.float32)
+    columns = np.ascontiguousarray(vectors.T)
     for row, places, tokens, _ in hashed_tokens(texts, WORDS_AND_MARKS, AS_IS):
-        n = np.diff(places)[:, None]
-        size = np.maximum(n, 1)
-        words = vectors[(tokens % np.uint64(BUCKETS)).astype(np.int64)]
-        mean = row_sums(words, places) / size
-        spread = np.sqrt(np.maximum(row_sums(words * words, places) / size - mean * mean, 0))
-        parts = [mean, spread]
+        size = np.maximum(np.diff(places), 1)
+        part = out[row : row + len(size)]
+        words = (tokens % np.uint64(BUCKETS)).astype(np.int64)
+        for d, column in enumerate(columns):
+            values = column[words]
+            mean = row_sums(values, places) / size
+            part[:, d] = mean
+            part[:, DIMS + d] = np.sqrt(np.maximum(row_sums(values * values, places) / size - mean * mean, 0))
+            step = np.zeros_like(values)
+            step[1:] = np.abs(values[1:] - values[:-1])
+            part[:, 2 * DIMS + 3 + d] = row_sums(step, places) / size
         for lag in (1, 2, 3):
-            again = np.zeros((len(tokens), 1), np.float32)
-            again[lag:, 0] = (words[lag:] * words[:-lag]).sum(axis=1)
-            parts.append(row_sums(again, places) / size)
-        step = np.zeros_like(words)
-        step[1:] = np.abs(words[1:] - words[:-1])
-        out[row : row + len(n)] = np.hstack([*parts, row_sums(step, places) / size])
+            again = np.zeros(len(words), np.float32)
+            for at in range(lag, len(words), WORDS_AT_ONCE):
+                now = words[at : at + WORDS_AT_ONCE]
+                again[at : at + len(now)] = (vectors[now] * vectors[words[at - lag : at - lag + len(now)]]).sum(axis=1)
+            part[:, 2 * DIMS + lag - 1] = row_sums(again, places) / size
     return out
 
 

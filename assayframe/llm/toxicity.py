@@ -86,13 +86,13 @@ class Terms:
         self.words = np.unique(words >> np.uint64(20))
         self.other = self.size + 1 + len(self.words)
 
-    def counts(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each text the numbers of the terms that it has, and how often."""
+    def counts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the numbers of the terms that it has, and how often; only some texts' terms are in memory together."""
         none = np.zeros(0, np.int64)
-        found = [(none, none)] * len(texts)
         known = np.append(self.words, np.uint64(2**64 - 1))
-        for row, places, words, beginnings in hashed_tokens(texts, stems=self.stems):
+        for _, places, words, beginnings in hashed_tokens(texts, stems=self.stems):
             lengths = np.diff(places)
+            found = [(none, none)] * len(lengths)
             rows = np.repeat(np.arange(len(lengths)), lengths)
             # One sort brings equal words of a text together: the row, then 44 bits of hash.
             keys, counts = distinct(rows.astype(np.uint64) << np.uint64(44) | words >> np.uint64(20))
@@ -101,7 +101,7 @@ class Terms:
             terms = np.where(known[at] == hashes, self.size + 1 + at, self.other)
             bounds = np.searchsorted(keys, np.arange(len(lengths) + 1, dtype=np.uint64) << np.uint64(44))
             for k in np.flatnonzero(lengths):
-                found[row + k] = terms[bounds[k] : bounds[k + 1]], counts[bounds[k] : bounds[k + 1]]
+                found[k] = terms[bounds[k] : bounds[k + 1]], counts[bounds[k] : bounds[k + 1]]
 
             telling = []
             for k, tokens in enumerate([words, *beginnings] if self.size else []):
@@ -116,10 +116,10 @@ class Terms:
             starts = np.flatnonzero(np.diff(rows, prepend=-1))
             for a, b in zip(starts, [*starts[1:], len(keys)]):
                 k = rows[a]
-                others = found[row + k]
+                others = found[k]
                 length = 1 << int(lengths[k]).bit_length()
-                found[row + k] = np.concatenate([terms[a:b], [self.size], others[0]]), np.concatenate([counts[a:b], [length], others[1]])
-        return found
+                found[k] = np.concatenate([terms[a:b], [self.size], others[0]]), np.concatenate([counts[a:b], [length], others[1]])
+            yield from found
 
 
 class Examples:
@@ -224,7 +224,7 @@ class Examples:
         """Probability of toxicity and its evidence; without a word, the share among such examples."""
         if not len(terms) or not len(self.size):
             return float(self.base), []
-        key = terms.tobytes() + counts.tobytes()
+        key = blake2b(terms.tobytes() + counts.tobytes(), digest_size=16).digest()
         if key not in self.known:
             if len(self.known) >= 10_000:
                 self.known.clear()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from assayframe.llm import quality, toxicity
@@ -84,3 +86,19 @@ def test_nearest_examples_are_exact():
         near = index.nearest(terms, index.weights(terms, counts))
         expected = cosines[cosines >= cosines[toxicity.NEIGHBOURS - 1] - 1e-9]
         assert np.allclose(np.repeat([c for c, _ in near], [index.size[k] for _, k in near]), expected)
+
+
+def test_memory_of_a_batch_is_bounded():
+    texts = pa.array([" ".join(f"w{(k * 7 + j) % 5000}" for j in range(300)) for k in range(3000)] * 4)
+    terms = toxicity.Terms([], np.zeros(0, np.uint64))
+    steps = [
+        lambda: len(quality.pooled(texts, np.ones((quality.BUCKETS, quality.DIMS), np.float32))),
+        lambda: sum(1 for _ in terms.counts(texts)),
+    ]
+    for step in steps:
+        tracemalloc.start()
+        try:
+            assert step() == len(texts)
+            assert tracemalloc.get_traced_memory()[1] < 80e6
+        finally:
+            tracemalloc.stop()
