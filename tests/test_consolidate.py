@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from assayframe.operators import consolidate as CS
+from assayframe.plans import jobs as J
+from assayframe.sources import tables as TB
 
 # Made-up compounds rows: repeated rows, an id naming two structures, an
 # id with no labels and a structure in two folds.
@@ -66,6 +68,27 @@ def test_flatten_matches_brute_force(spark):
     assert got == brute_force()[1]
 
 
+def test_stored_outcomes_are_the_distinct_rows(spark):
+    _, a = frames(spark)
+    odd = spark.createDataFrame([(None, "SR-X", 1), ("m1", "SR-X", None), ("m1", "SR-X", None)], a.schema)
+    for assays in (a.union(odd), a.limit(0)):
+        stored = CS.stored_outcomes(assays)
+        assert stored.columns == assays.columns
+        assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, assays.distinct().collect()))
+
+
+def test_consolidation_reads_the_assays_table_once(spark, tmp_path, monkeypatch):
+    for name, df in zip(("compounds", "assays"), frames(spark)):
+        TB.write_table(df, str(tmp_path), name)
+    given, build = [], J.build_consolidated_tables
+    monkeypatch.setattr(J, "build_consolidated_tables", lambda c, a, *more: given.append(a) or build(c, a, *more))
+    J.consolidate(spark, str(tmp_path), f"{tmp_path}/out")
+    # All steps work on what was kept, not on the delivered table.
+    assert given[0].inputFiles() and not any("assays.parquet" in f for f in given[0].inputFiles())
+    flat = spark.read.parquet(f"{tmp_path}/out/flattened.parquet").collect()
+    assert {r["structure_key"]: (r["mol_file"], dict(r["labels"]), r["fold"]) for r in flat} == brute_force()[1]
+
+
 def test_label_join_is_many_to_many(spark):
     c, a = frames(spark)
     expected = sum(1 for cm, *_ in COMPOUNDS for am, *_ in ASSAYS if cm == am)
