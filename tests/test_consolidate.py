@@ -101,3 +101,19 @@ def test_structure_labels_keep_conflict_counts(spark):
     s1 = rows[("s1", "NR-AR")]
     # s1 joins m1 (2 compounds rows x 2 NR-AR rows) and m2 (1 x 2).
     assert (s1["activity"], s1["n_values"], s1["n_rows"]) == (1, 2, 6)
+
+
+def test_flattening_computes_unsaved_compounds_once(spark):
+    c, a = frames(spark)
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    odd = spark.createDataFrame([(None, "s5", "blockF", 0), ("m2", None, "blockG", 1)], c.schema)
+    flat = CS.flatten_by_structure(c.union(odd).mapInArrow(seen, c.schema), a).collect()
+    assert computed.value == len(COMPOUNDS) + 2
+    # A missing id has no labels, and a missing key is no structure.
+    assert {r["structure_key"]: (r["mol_file"], dict(r["labels"]), r["fold"]) for r in flat} == brute_force()[1]
