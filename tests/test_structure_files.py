@@ -92,3 +92,23 @@ def test_records_of_one_file_are_dealt_over_all_cores(spark, tmp_path, monkeypat
     monkeypatch.setattr(J, "ingest", lambda spark, records, *_, **__: records)
     records = J.ingest_files(spark, str(tmp_path), manifest, f"{tmp_path}/out")
     assert [r["count"] for r in records.groupBy(F.input_file_name()).count().collect()] == [3] * cores
+
+
+def test_delivered_records_are_checked_once(spark, tmp_path, monkeypatch):
+    given = delivery(tmp_path / "in")
+    bad = record("bad", *ETHANOL, end="M  EDN")
+    with open(f"{given[0]}/score.sdf", "a") as file:
+        file.write(bad + bad + "$$$$\n")  # the same invalid record twice, then an empty one
+    plans, write = {}, J.TB.write_table
+
+    def written(df, output_dir, name, *more):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(df, output_dir, name, *more)
+
+    monkeypatch.setattr(J.TB, "write_table", written)
+    main(["ingest", *given])
+    assert "V2000" not in plans["quarantine"]
+    rows = spark.read.parquet(f"{given[1]}/quarantine.parquet").collect()
+    wanted = [("score.sdf", "missing_end")] * 2 + [("score.sdf", "unsupported_version"), ("train.sdf", "missing_end")]
+    assert sorted((r["source"], r["reason"]) for r in rows) == wanted
+    assert sorted(r["mol_id"] for r in spark.read.parquet(f"{given[1]}/compounds.parquet").collect()) == ["S1", "T1"]
