stream_structure_upsert: count old and new support in one pass

Symptom: each batch worked out what supports a structure twice, for the old and for the new rows, and read the compounds anew for blocks and for folds.
Evidence: over 5,382 records the plans held 110 aggregations and 86 exchanges, and 46 MB were shuffled.
Fix: old and new rows are marked and counted together; blocks and folds come from one grouping of the same compounds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 881 -> 863 s, shuffle 4.66 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.26 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 353 -> 206 MB; at 6 GB of input CPU 5417 -> 3851 s, shuffle 33.08 -> 30.08 GB, spill 0.00 -> 0.00 GB, read 20.33 -> 19.90 GB, longest task 80 -> 81 s, peak JVM execution memory of a task 1099 -> 591 MB; with hot keys, at 1 GB of input CPU 2097 -> 873 s, shuffle 4.66 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.26 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 353 -> 206 MB.

@@ -39,20 +39,18 @@ def maintained(spark: SparkSession, folder: str, buckets: int = V.BUCKETS) -> V.
 def support(compounds: DataFrame, outcomes: DataFrame) -> DataFrame:
     """For each structure the labelled compounds behind each block and fold, and the ids behind each outcome.
 
-    Each row names one block, fold or outcome; the other two columns are null.
+    Rows with a ``side`` of 1 are added and those with -1 are taken back; compounds meet
+    only outcomes of their own side.  Each row of the result names one block, fold or
+    outcome that gains or loses support; the other two columns are null.
     """
-    none = {"mol_file": F.lit(None).cast("string"), "fold": F.lit(None).cast("int"), "outcome": F.lit(None).cast(OUTCOME)}
-    columns = lambda **given: ["structure_key", *((none | given)[k].alias(k) for k in none), "n"]
-    counted = lambda df, key: df.groupBy("structure_key", key).agg(F.count("*").alias("n"))
-    labelled = compounds.join(outcomes.select("mol_id").distinct(), "mol_id", "left_semi")
-    own = compounds.select("mol_id", "structure_key").distinct()
-    found = own.join(outcomes.select("mol_id", F.struct("assay_id", "activity").alias("outcome")).distinct(), "mol_id")
-    blocks, folds, outcomes = counted(labelled, "mol_file"), counted(labelled, "fold"), counted(found, "outcome")
-    return (
-        blocks.select(columns(mol_file=F.col("mol_file")))
-        .union(folds.select(columns(fold=F.col("fold"))))
-        .union(outcomes.select(columns(outcome=F.col("outcome"))))
-    )
+    key = ["mol_id", "side"]
+    labelled = compounds.join(outcomes.select(key).distinct(), key, "left_semi")
+    sets = [["structure_key", "mol_file"], ["structure_key", "fold"]]
+    shape = labelled.groupingSets(sets, "structure_key", "mol_file", "fold").agg(F.sum("side").alias("n"))
+    own = compounds.select(*key, "structure_key").distinct()
+    found = own.join(outcomes.select(*key, F.struct("assay_id", "activity").alias("outcome")).distinct(), key)
+    behind = found.groupBy("structure_key", "outcome").agg(F.sum("side").alias("n"))
+    return shape.unionByName(behind, allowMissingColumns=True).where("n != 0")
 
 
 def _counts(key: str) -> Column:
@@ -80,9 +78,8 @@ def _replace_ids(store: V.VersionedTables, ids: DataFrame, rewritten) -> None:
     change = store.change()
     old = [store.read(name, buckets) for name in ("compounds", "outcomes")]
     new = [change.replace(name, rewritten(name, df), "mol_id", buckets) for name, df in zip(("compounds", "outcomes"), old)]
-    before, after = (support(*(df.join(ids, "mol_id", "left_semi") for df in side)) for side in (old, new))
-    signed = after.union(before.withColumn("n", -F.col("n")))
-    moved = signed.groupBy("structure_key", "mol_file", "fold", "outcome").agg(F.sum("n").alias("n")).where("n != 0")
+    both = (after.withColumn("side", F.lit(1)).union(before.withColumn("side", F.lit(-1))) for before, after in zip(old, new))
+    moved = support(*(df.join(ids, "mol_id", "left_semi") for df in both))
     moved = TB.materialize(moved.groupBy("structure_key").agg(_counts("mol_file"), _counts("fold"), _counts("outcome")))
     touched = _distinct_buckets(store, moved, "structure_key")
     structures = store.read("structures", touched).join(moved, "structure_key", "full_outer").select(

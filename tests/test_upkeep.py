@@ -55,6 +55,18 @@ def test_additions_and_withdrawals_equal_a_fresh_consolidation(spark, tmp_path):
     assert rows(UP.structure_table(UP.maintained(spark, str(tmp_path / "kept")))) == rows(UP.structure_table(store))
 
 
+def test_only_changes_of_support_are_left(spark):
+    old_c, old_o = [("m1", "s1", "b1", 0), ("m2", "s1", "b1", 1)], [("m1", "NR-A", 1), ("m2", "NR-A", 1)]
+    # The first id comes once more, the second has no outcome any more, and a missing id never has one.
+    new_c, new_o = [*old_c, old_c[0], (None, "s2", "b2", 0)], [old_o[0], old_o[0], (None, "NR-A", 1)]
+    sided = lambda new, old: [(*r, side) for rows, side in ((new, 1), (old, -1)) for r in rows]
+    compounds = spark.createDataFrame(sided(new_c, old_c), "mol_id string, structure_key string, mol_file string, fold int, side int")
+    outcomes = spark.createDataFrame(sided(new_o, old_o), "mol_id string, assay_id string, activity int, side int")
+    changes = {(r["structure_key"], r["mol_file"], r["fold"], r["outcome"], r["n"]) for r in UP.support(compounds, outcomes).collect()}
+    # The block keeps two supporters, so it isn't named.
+    assert changes == {("s1", None, 0, None, 1), ("s1", None, 1, None, -1), ("s1", None, None, ("NR-A", 1), -1)}
+
+
 def test_merge_equals_full_consolidation(spark, tmp_path):
     schema_c = "mol_id string, structure_key string, mol_file string, fold int"
     schema_a = "mol_id string, assay_id string, activity int"
